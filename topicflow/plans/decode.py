@@ -196,6 +196,33 @@ def decode_pulses(topic: DataFrame) -> DataFrame:
                         F.col("event_ts").isNull().alias("rejected"))
 
 
+def decode_pulses_strict(topic: DataFrame) -> DataFrame:
+    """Pulse decoding for streams: a record without a payload timestamp is rejected
+    instead of taking an earlier record's time (no cross-record state).
+
+    Same columns as ``decode_pulses``; ``fallback`` is always false. Copies are not
+    removed here.
+    """
+    v = F.col(VARIANT_COL)
+    event_ts = parse_instant(_payload_timestamp_text(v))
+    return with_parsed_payload(topic).select(
+        "seq", "topic_part", "rec_ts", F.col("rec_key").alias("key"),
+        event_ts.alias("event_ts"), F.lit(False).alias("fallback"),
+        event_ts.isNull().alias("rejected"))
+
+
+def decode_body_temps_strict(topic: DataFrame) -> DataFrame:
+    """Temperature decoding for streams: no timestamp means rejected (no fallback)."""
+    d = decode_variant(F.col(VARIANT_COL), schemas.BODY_TEMP, quoted_numbers=True)
+    event_ts = parse_instant(_payload_timestamp_text(F.col(VARIANT_COL)))
+    rejected = event_ts.isNull() | F.col("rec_key").isNull() | d.fields["temperature"].isNull()
+    return with_parsed_payload(topic).select(
+        "seq", "topic_part", "rec_ts", F.col("rec_key").alias("key"),
+        d.fields["timestamp"].alias("timestamp"), F.when(~rejected, event_ts).alias("event_ts"),
+        d.fields["temperature"].alias("temperature"), d.fields["unit"].alias("unit"),
+        rejected.alias("rejected"))
+
+
 def pulse_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded pulses with event time and the partition-time fallback."""
     return decode_pulses(read_topic(spark, tables_dir, "pulse_records")).drop("rec_ts")
