@@ -1,6 +1,6 @@
 """Column expressions: strict JSON decoding, instants and text helpers."""
 
-from topicflow.functions.json import decode_variant, parse_object, to_json_omit_nulls, with_parsed_payload
+from topicflow.functions.json import decode_parsed, is_object, to_json_omit_nulls, with_parsed_payload
 from topicflow.functions.text import (
     DEFAULT_ENTITIES,
     mentioned_entities,
@@ -12,10 +12,10 @@ from topicflow.functions.time import parse_instant, time_bucket, whole_days_betw
 
 __all__ = [
     "DEFAULT_ENTITIES",
-    "decode_variant",
+    "decode_parsed",
+    "is_object",
     "mentioned_entities",
     "parse_instant",
-    "parse_object",
     "placeholder_score",
     "placeholder_translation",
     "shortest_double_text",

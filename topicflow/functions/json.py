@@ -1,17 +1,19 @@
 """Strict JSON decoding and encoding as column expressions.
 
-Decoding follows a declared schema field by field, with the rules a typed JSON
-binder applies:
+Decoding follows a declared schema field by field, with the rules of a typed JSON
+binder:
 
 * the payload must be a JSON object, otherwise the record is *malformed*;
 * a missing field or a JSON ``null`` gives ``null``;
 * numbers may be sent as JSON strings (``"12.5"``) when ``quoted_numbers`` is on;
-* any other value of the wrong JSON type is a *bad type*;
+* a value that cannot be read as the declared type is a *bad type*;
 * fields not in the schema are dropped.
 
-The payload is parsed once with ``try_parse_json`` into a VARIANT column
-(``with_parsed_payload``); every field is then read from it by path and converted
-according to its JSON type, so the whole decode stays in the JVM (no Python).
+The payload is parsed once per record with ``from_json`` against the declared field
+names, every field read as text (a JSON string gives its contents, any other value
+its JSON text), plus a corrupt-record column that flags text that is not a JSON
+object.  Each text is then checked and cast to the declared type with built-in
+expressions, so decoding stays in the JVM and in generated code.
 """
 
 from __future__ import annotations
@@ -22,21 +24,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGRAL_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_OBJECT_START = r"^\s*\{"
 
+PARSED_COL = "__payload_parsed"
+_CORRUPT = "__corrupt"
 
-def parse_object(payload: Column) -> Column:
-    """The payload parsed as a VARIANT when it is a JSON object, else null."""
-    looks_like_object = F.regexp_like(payload, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
-    return F.when(looks_like_object, F.try_parse_json(payload))
 
+def text_schema(schema: T.StructType) -> T.StructType:
+    """The declared schema with every leaf read as text, plus the corrupt-record column."""
+    def as_text(dtype: T.DataType) -> T.DataType:
+        if isinstance(dtype, T.StructType):
+            return T.StructType([T.StructField(f.name, as_text(f.dataType)) for f in dtype.fields])
+        return T.StringType()
+    return T.StructType([*[T.StructField(f.name, as_text(f.dataType)) for f in schema.fields],
+                         T.StructField(_CORRUPT, T.StringType())])
 
-def _path(name: str) -> str:
-    if name.replace("_", "").isalnum():
-        return f"$.{name}"
-    return "$['" + name.replace("'", "\\'") + "']"
+
+def with_parsed_payload(df: DataFrame, schema: T.StructType, payload: str = "payload",
+                        name: str = PARSED_COL) -> DataFrame:
+    """Add the payload parsed against ``schema`` (leaves as text) as its own column.
+
+    Keeping the parse in its own column means it runs once per record; place it below
+    an aggregation (such as the removal of copies) so that filters on decoded fields
+    are not pushed under it and inlined.
+    """
+    parsed = F.from_json(F.col(payload), text_schema(schema),
+                         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return df.withColumn(name, parsed)
+
+
+def is_object(payload: Column, parsed: Column) -> Column:
+    """True when the payload is a JSON object (null payloads are not)."""
+    return (payload.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+            & F.regexp_like(payload, F.lit(_OBJECT_START)))
 
 
 @dataclass(frozen=True)
@@ -47,40 +69,20 @@ class DecodedField:
     bad_type: Column
 
 
-def decode_field(variant: Column, name: str, dtype: T.DataType,
-                 quoted_numbers: bool = True) -> DecodedField:
-    """Read one field of a parsed object as ``dtype``.
-
-    ``bad_type`` is true when the field holds a non-null value that cannot be read as
-    ``dtype`` under the strict rules above.
-    """
-    path = _path(name)
-    raw = F.variant_get(variant, path, "variant")
-    kind = F.schema_of_variant(raw)
-    present = raw.isNotNull() & (kind != F.lit("VOID"))
-    as_text = F.try_variant_get(variant, path, "string")
-
-    if isinstance(dtype, T.LongType) or isinstance(dtype, T.IntegerType):
+def decode_text(text: Column, dtype: T.DataType, quoted_numbers: bool = True) -> DecodedField:
+    """Typed value of one field's JSON text (see the module rules)."""
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
         target = "bigint" if isinstance(dtype, T.LongType) else "int"
-        value = F.when(kind.isin(*_INTEGRAL_KINDS), F.try_variant_get(variant, path, target))
-        if quoted_numbers:
-            value = value.when(
-                (kind == "STRING") & F.regexp_like(as_text, F.lit(_INTEGER_TEXT)),
-                as_text.try_cast(target))
+        value = F.when(F.regexp_like(text, F.lit(_INTEGER_TEXT)), text.try_cast(target))
     elif isinstance(dtype, T.DoubleType):
-        numeric = kind.isin(*_INTEGRAL_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-        value = F.when(numeric, F.try_variant_get(variant, path, "double"))
-        if quoted_numbers:
-            value = value.when(
-                (kind == "STRING") & F.regexp_like(as_text, F.lit(_DECIMAL_TEXT)),
-                as_text.try_cast("double"))
+        value = F.when(F.regexp_like(text, F.lit(_DECIMAL_TEXT)), text.try_cast("double"))
     elif isinstance(dtype, T.BooleanType):
-        value = F.when(kind == "BOOLEAN", F.try_variant_get(variant, path, "boolean"))
+        value = F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     elif isinstance(dtype, T.StringType):
-        value = F.when(kind == "STRING", as_text)
+        value = text
     else:
-        raise TypeError(f"unsupported field type {dtype!r} for {name}")
-    return DecodedField(value=value, bad_type=present & value.isNull())
+        raise TypeError(f"unsupported field type {dtype!r}")
+    return DecodedField(value=value, bad_type=text.isNotNull() & value.isNull())
 
 
 @dataclass(frozen=True)
@@ -92,29 +94,28 @@ class Decoded:
     any_bad_type: Column
 
 
-VARIANT_COL = "__payload_variant"
-
-
-def with_parsed_payload(df: DataFrame, payload: str = "payload", name: str = VARIANT_COL) -> DataFrame:
-    """Add the parsed payload as its own column, so it is parsed once per record and
-    every field read navigates the binary VARIANT instead of re-parsing the text."""
-    return df.withColumn(name, parse_object(F.col(payload)))
-
-
-def decode_variant(variant: Column, schema: T.StructType, quoted_numbers: bool = True) -> Decoded:
-    """Decode the fields of ``schema`` from a parsed payload column."""
+def decode_parsed(schema: T.StructType, payload: str = "payload", parsed: str = PARSED_COL,
+                  quoted_numbers: bool = True) -> Decoded:
+    """Typed fields of a payload parsed by ``with_parsed_payload``."""
+    p = F.col(parsed)
+    obj = is_object(F.col(payload), p)
     fields: dict[str, Column] = {}
     bad: Column = F.lit(False)
     for field in schema.fields:
-        decoded = decode_field(variant, field.name, field.dataType, quoted_numbers)
-        fields[field.name] = decoded.value
+        if isinstance(field.dataType, T.StructType):
+            continue
+        decoded = decode_text(p[field.name], field.dataType, quoted_numbers)
+        fields[field.name] = F.when(obj, decoded.value)
         bad = bad | decoded.bad_type
-    return Decoded(fields=fields, is_object=variant.isNotNull(), any_bad_type=bad)
+    return Decoded(fields=fields, is_object=obj, any_bad_type=obj & bad)
 
 
-def variant_text(variant: Column, path: str) -> Column:
-    """A nested field of a parsed payload as text, whatever its JSON type."""
-    return F.try_variant_get(variant, path, "string")
+def parsed_text(path: str, parsed: str = PARSED_COL) -> Column:
+    """A (possibly nested, dotted) field of the parsed payload as text."""
+    col = F.col(parsed)
+    for part in path.split("."):
+        col = col[part]
+    return col
 
 
 def to_json_omit_nulls(value: Column) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from topicflow import schemas
 from topicflow.functions.json import (
-    VARIANT_COL,
-    decode_variant,
-    parse_object,
-    variant_text,
+    PARSED_COL,
+    decode_parsed,
+    is_object,
+    parsed_text,
     with_parsed_payload,
 )
 from topicflow.functions.time import parse_instant, time_bucket
@@ -37,21 +37,21 @@ def decode_tweets(topic: DataFrame) -> DataFrame:
     of the wrong JSON type (numbers as strings of digits are fine). Rejected rows keep
     null fields. ``Source``, ``User`` and unknown fields are dropped; text is exact.
     """
-    recs = distinct_records(with_parsed_payload(topic))
-    d = decode_variant(F.col(VARIANT_COL), schemas.TWEET, quoted_numbers=True)
+    recs = distinct_records(with_parsed_payload(topic, schemas.TWEET_WIRE))
+    d = decode_parsed(schemas.TWEET_WIRE)
     reason = (F.when(~d.is_object, F.lit("malformed"))
               .when(d.any_bad_type, F.lit("bad_type")))
-    out = recs.select("seq", "rec_ts", "payload", VARIANT_COL, reason.alias("reject_reason"),
+    out = recs.select("seq", "rec_ts", "payload", PARSED_COL, reason.alias("reject_reason"),
                       *[v.alias(k) for k, v in d.fields.items()])
     return out.select("seq", "rec_ts",
                       *[F.when(F.col("reject_reason").isNull(), F.col(f.name)).alias(f.name)
                         for f in schemas.TWEET.fields],
-                      "reject_reason", "payload", VARIANT_COL)
+                      "reject_reason", "payload", PARSED_COL)
 
 
 def tweet_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tweets with reject reasons (rejected rows included)."""
-    return decode_tweets(read_topic(spark, tables_dir, "tweet_records")).drop("payload", VARIANT_COL)
+    return decode_tweets(read_topic(spark, tables_dir, "tweet_records")).drop("payload", PARSED_COL)
 
 
 # --------------------------------------------------------------------------- scores
@@ -62,8 +62,8 @@ def decode_scores(topic: DataFrame) -> DataFrame:
     ``malformed``: not a JSON object; ``missing_field``: any of the three is null or
     unreadable. Negative scores are kept.
     """
-    recs = distinct_records(with_parsed_payload(topic))
-    d = decode_variant(F.col(VARIANT_COL), schemas.SCORE_EVENT, quoted_numbers=True)
+    recs = distinct_records(with_parsed_payload(topic, schemas.SCORE_EVENT))
+    d = decode_parsed(schemas.SCORE_EVENT)
     f = d.fields
     reason = (F.when(~d.is_object, F.lit("malformed"))
               .when(f["score"].isNull() | f["product_id"].isNull() | f["player_id"].isNull(),
@@ -85,8 +85,8 @@ def player_changelog(topic: DataFrame) -> DataFrame:
     Records without a key, or whose non-null payload is not a JSON object, neither set
     nor delete a key and are left out.
     """
-    recs = distinct_records(with_parsed_payload(topic))
-    d = decode_variant(F.col(VARIANT_COL), schemas.NAMED_ENTITY, quoted_numbers=True)
+    recs = distinct_records(with_parsed_payload(topic, schemas.NAMED_ENTITY))
+    d = decode_parsed(schemas.NAMED_ENTITY)
     usable = F.col("rec_key").isNotNull() & (F.col("payload").isNull() | d.is_object)
     return (recs.filter(usable)
             .select("seq", "rec_ts", F.col("rec_key").alias("key"),
@@ -121,8 +121,8 @@ def player_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_lines(lines: DataFrame) -> DataFrame:
     """Split keyed lines with ``ignored`` (no separator, or value not a JSON object)."""
-    lines = with_parsed_payload(lines)
-    d = decode_variant(F.col(VARIANT_COL), schemas.NAMED_ENTITY, quoted_numbers=True)
+    lines = with_parsed_payload(lines, schemas.NAMED_ENTITY)
+    d = decode_parsed(schemas.NAMED_ENTITY)
     ignored = F.col("rec_key").isNull() | ~d.is_object
     return lines.select("seq", "rec_ts", "line", F.col("rec_key").alias("key"),
                         ignored.alias("ignored"), d.fields["id"].alias("id"),
@@ -175,11 +175,9 @@ def with_event_time(recs: DataFrame, ts_text: str, parsed_ok: str,
             .drop("__own_ts", "__partition_ts"))
 
 
-def _payload_timestamp_text(v):
-    """Timestamp text of a parsed payload: null when absent or JSON null, '' when not text."""
-    raw = F.variant_get(v, "$.timestamp", "variant")
-    present = raw.isNotNull() & (F.schema_of_variant(raw) != "VOID")
-    return F.when(present, F.coalesce(F.try_variant_get(v, "$.timestamp", "string"), F.lit("")))
+def _payload_timestamp_text(schema) -> F.Column:
+    """Timestamp text of a parsed payload (null when absent, JSON null or not an object)."""
+    return F.when(is_object(F.col("payload"), F.col(PARSED_COL)), parsed_text("timestamp"))
 
 
 def decode_pulses(topic: DataFrame) -> DataFrame:
@@ -187,10 +185,10 @@ def decode_pulses(topic: DataFrame) -> DataFrame:
 
     Copies are dropped inside the event-time scan, so the topic is shuffled once.
     """
-    v = F.col(VARIANT_COL)
-    base = with_parsed_payload(topic).select(
+    obj = is_object(F.col("payload"), F.col(PARSED_COL))
+    base = with_parsed_payload(topic, schemas.PULSE).select(
         "seq", "topic_part", "rec_ts", F.col("rec_key").alias("key"),
-        v.isNotNull().alias("__ok"), _payload_timestamp_text(v).alias("__ts_text"))
+        obj.alias("__ok"), _payload_timestamp_text(schemas.PULSE).alias("__ts_text"))
     timed = with_event_time(base, "__ts_text", "__ok", drop_copies=True)
     return timed.select("seq", "topic_part", "rec_ts", "key", "event_ts", "fallback",
                         F.col("event_ts").isNull().alias("rejected"))
@@ -203,9 +201,8 @@ def decode_pulses_strict(topic: DataFrame) -> DataFrame:
     Same columns as ``decode_pulses``; ``fallback`` is always false. Copies are not
     removed here.
     """
-    v = F.col(VARIANT_COL)
-    event_ts = parse_instant(_payload_timestamp_text(v))
-    return with_parsed_payload(topic).select(
+    event_ts = parse_instant(_payload_timestamp_text(schemas.PULSE))
+    return with_parsed_payload(topic, schemas.PULSE).select(
         "seq", "topic_part", "rec_ts", F.col("rec_key").alias("key"),
         event_ts.alias("event_ts"), F.lit(False).alias("fallback"),
         event_ts.isNull().alias("rejected"))
@@ -213,10 +210,10 @@ def decode_pulses_strict(topic: DataFrame) -> DataFrame:
 
 def decode_body_temps_strict(topic: DataFrame) -> DataFrame:
     """Temperature decoding for streams: no timestamp means rejected (no fallback)."""
-    d = decode_variant(F.col(VARIANT_COL), schemas.BODY_TEMP, quoted_numbers=True)
-    event_ts = parse_instant(_payload_timestamp_text(F.col(VARIANT_COL)))
+    d = decode_parsed(schemas.BODY_TEMP)
+    event_ts = parse_instant(_payload_timestamp_text(schemas.BODY_TEMP))
     rejected = event_ts.isNull() | F.col("rec_key").isNull() | d.fields["temperature"].isNull()
-    return with_parsed_payload(topic).select(
+    return with_parsed_payload(topic, schemas.BODY_TEMP).select(
         "seq", "topic_part", "rec_ts", F.col("rec_key").alias("key"),
         d.fields["timestamp"].alias("timestamp"), F.when(~rejected, event_ts).alias("event_ts"),
         d.fields["temperature"].alias("temperature"), d.fields["unit"].alias("unit"),
@@ -234,9 +231,9 @@ def decode_body_temps(topic: DataFrame) -> DataFrame:
     Rejected: not a JSON object, an unparseable timestamp (or none and no earlier event
     time), a null key or a null temperature. The unit is kept as sent, never converted.
     """
-    d = decode_variant(F.col(VARIANT_COL), schemas.BODY_TEMP, quoted_numbers=True)
-    ts_text = _payload_timestamp_text(F.col(VARIANT_COL))
-    base = with_parsed_payload(topic).select(
+    d = decode_parsed(schemas.BODY_TEMP)
+    ts_text = _payload_timestamp_text(schemas.BODY_TEMP)
+    base = with_parsed_payload(topic, schemas.BODY_TEMP).select(
         "seq", "topic_part", "rec_ts", F.col("rec_key").alias("key"),
         d.is_object.alias("__ok"), ts_text.alias("__ts_text"),
         d.fields["timestamp"].alias("timestamp"), d.fields["temperature"].alias("temperature"),
@@ -263,17 +260,16 @@ def decode_turbine_states(topic: DataFrame, source: str) -> DataFrame:
     other text becomes null. Rejected: not a JSON object, or a report without a wind
     speed. Rejected rows keep null fields.
     """
-    recs = distinct_records(with_parsed_payload(topic))
-    d = decode_variant(F.col(VARIANT_COL), schemas.TURBINE_STATE, quoted_numbers=True)
+    recs = distinct_records(with_parsed_payload(topic, schemas.TURBINE_STATE))
+    d = decode_parsed(schemas.TURBINE_STATE)
     f = d.fields
     power = F.when(f["power"].isin(*schemas.POWER_VALUES), f["power"])
     typ = F.when(f["type"].isin(*schemas.STATE_TYPES), f["type"])
     rejected = ~d.is_object
     if source == "reported":
         rejected = rejected | f["wind_speed_mph"].isNull()
-    ts_text = variant_text(F.col(VARIANT_COL), "$.timestamp")
-    cols = {"timestamp": ts_text, "wind_speed_mph": f["wind_speed_mph"], "power": power, "type": typ,
-            "raw_type": variant_text(F.col(VARIANT_COL), "$.type")}
+    cols = {"timestamp": f["timestamp"], "wind_speed_mph": f["wind_speed_mph"], "power": power, "type": typ,
+            "raw_type": f["type"]}
     return recs.select(
         F.lit(source).alias("source"), "seq", "rec_ts", F.col("rec_key").alias("key"),
         *[F.when(~rejected, c).alias(n) for n, c in cols.items()],
@@ -321,9 +317,10 @@ def decode_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in topics:
         s = _topic_stats(read_topic(spark, tables_dir, name), name)
         stats = s if stats is None else stats.unionByName(s)
-    player_recs = distinct_records(read_topic(spark, tables_dir, "player_records"))
+    player_recs = distinct_records(with_parsed_payload(read_topic(spark, tables_dir, "player_records"),
+                                                       schemas.NAMED_ENTITY))
     player_bad = player_recs.withColumn(
-        "__bad", F.col("payload").isNotNull() & parse_object(F.col("payload")).isNull())
+        "__bad", F.col("payload").isNotNull() & ~is_object(F.col("payload"), F.col(PARSED_COL)))
     rejects = (
         _rejects(tweet_decode(spark, tables_dir), "tweet_records", F.col("reject_reason").isNotNull())
         .unionByName(_rejects(score_decode(spark, tables_dir), "score_records",

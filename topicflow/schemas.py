@@ -30,6 +30,12 @@ TWEET = T.StructType([
     T.StructField("Retweet", T.BooleanType()),
 ])
 
+# The tweet as sent: the five fields plus the author's id, used to count users.
+TWEET_WIRE = T.StructType([
+    *TWEET.fields,
+    T.StructField("User", T.StructType([T.StructField("Id", T.StringType())])),
+])
+
 SCORE_EVENT = T.StructType([
     T.StructField("score", T.DoubleType()),
     T.StructField("product_id", T.LongType()),
