@@ -28,6 +28,62 @@ from topicflow.sources.topics import distinct_records, read_keyed_lines, read_to
 SCAN_BUCKET_SECONDS = 60
 
 
+# DuckDB statement of score_decode over the raw topic, for tests.
+SCORE_DECODE_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, rec_ts, payload FROM score_records),
+p AS (
+  SELECT seq, rec_ts, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS obj, payload
+  FROM r),
+t AS (
+  SELECT seq, rec_ts, obj,
+         CASE WHEN obj THEN json_extract_string(payload, '$.score') END AS score_t,
+         CASE WHEN obj THEN json_extract_string(payload, '$.product_id') END AS product_t,
+         CASE WHEN obj THEN json_extract_string(payload, '$.player_id') END AS player_t
+  FROM p),
+v AS (
+  SELECT seq, rec_ts, obj,
+         CASE WHEN regexp_full_match(score_t, '-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
+              THEN TRY_CAST(score_t AS DOUBLE) END AS score,
+         CASE WHEN regexp_full_match(product_t, '-?[0-9]+') THEN TRY_CAST(product_t AS BIGINT) END AS product_id,
+         CASE WHEN regexp_full_match(player_t, '-?[0-9]+') THEN TRY_CAST(player_t AS BIGINT) END AS player_id
+  FROM t)
+SELECT seq, rec_ts, score, product_id, player_id,
+       CASE WHEN NOT obj THEN 'malformed'
+            WHEN score IS NULL OR product_id IS NULL OR player_id IS NULL THEN 'missing_field' END AS reject_reason
+FROM v
+"""
+
+# DuckDB statement of player_table: last usable record per key, tombstones removed.
+PLAYER_TABLE_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, rec_ts, rec_key, payload FROM player_records),
+u AS (
+  SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS obj FROM r
+  WHERE rec_key IS NOT NULL),
+k AS (SELECT * FROM u WHERE payload IS NULL OR obj),
+last AS (SELECT DISTINCT ON (rec_key) * FROM k ORDER BY rec_key, rec_ts DESC, seq DESC)
+SELECT rec_key AS key,
+       CASE WHEN regexp_full_match(json_extract_string(payload, '$.id'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(payload, '$.id') AS BIGINT) END AS id,
+       CASE WHEN json_type(payload, '$.name') = 'VARCHAR' THEN json_extract_string(payload, '$.name') END AS name
+FROM last WHERE payload IS NOT NULL
+"""
+
+# DuckDB statement of product_catalog: split at the first '|', latest line per key.
+PRODUCT_CATALOG_SQL = r"""
+WITH s AS (
+  SELECT seq, line, strpos(line, '|') AS pos FROM product_lines),
+kv AS (
+  SELECT seq, substr(line, 1, pos - 1) AS key, substr(line, pos + 1) AS value FROM s WHERE pos > 0),
+ok AS (SELECT * FROM kv WHERE coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)),
+last AS (SELECT DISTINCT ON (key) * FROM ok ORDER BY key, seq DESC)
+SELECT key,
+       CASE WHEN regexp_full_match(json_extract_string(value, '$.id'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) END AS id,
+       CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name
+FROM last
+"""
+
+
 # --------------------------------------------------------------------------- tweets
 
 def decode_tweets(topic: DataFrame) -> DataFrame:
@@ -142,8 +198,9 @@ def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_snapshot(read_keyed_lines(spark, tables_dir, "product_lines"))
 
 
-def product_catalog_ignored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the game file that the catalog ignores, for reporting."""
+def catalog_ignored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the game file that the catalog ignores (no separator, or a value that is
+    not a JSON object), so that operators see what was skipped."""
     return (catalog_lines(read_keyed_lines(spark, tables_dir, "product_lines"))
             .filter(F.col("ignored")).select("seq", "line"))
 

@@ -31,6 +31,32 @@ EXPIRY_DAYS = 7
 DEFAULT_AS_OF = "2026-03-15T00:00:00Z"
 SCAN_BUCKET_SECONDS = 3600
 STATE_FIELDS = [f.name for f in schemas.TURBINE_STATE.fields]
+# DuckDB statement of shutdowns_per_device_day over the raw topic, for tests.
+SHUTDOWNS_PER_DEVICE_DAY_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, rec_key, payload FROM turbine_reported),
+o AS (SELECT * FROM r WHERE coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)),
+f AS (
+  SELECT rec_key AS key,
+         CASE WHEN json_type(payload, '$.timestamp') = 'VARCHAR' THEN json_extract_string(payload, '$.timestamp') END AS ts,
+         json_extract_string(payload, '$.wind_speed_mph') AS wind_t,
+         CASE WHEN json_type(payload, '$.power') = 'VARCHAR' THEN json_extract_string(payload, '$.power') END AS power
+  FROM o),
+w AS (
+  SELECT key, ts, power,
+         CASE WHEN regexp_full_match(wind_t, '-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
+              THEN TRY_CAST(wind_t AS DOUBLE) END AS wind
+  FROM f),
+cmd AS (
+  SELECT key, wind,
+         CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z')
+              THEN TRY_CAST(substr(ts, 1, 10) AS DATE) END AS day,
+         TRY_CAST(replace(replace(ts, 'T', ' '), 'Z', '') AS TIMESTAMP) AS t
+  FROM w WHERE wind IS NOT NULL AND wind > 65 AND power = 'ON')
+SELECT key, day, count(*) AS shutdowns, max(wind) AS max_wind
+FROM cmd WHERE key IS NOT NULL AND day IS NOT NULL AND t IS NOT NULL
+GROUP BY key, day
+"""
+
 # Reports sort before desired states that arrive at the same instant.
 SOURCE_RANK = {"reported": 0, "desired": 1}
 
