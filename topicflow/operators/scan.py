@@ -122,7 +122,10 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
         in_bucket = part.rowsBetween(0 if include_current else 1, Window.unboundedFollowing)
     else:
         in_bucket = part.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    out = work.join(prefix, on=[*group, b], how="left")
+    # The rows move once, hash-partitioned on (group, bucket); the join with the small
+    # prefix table and the in-bucket window both keep that partitioning.
+    rows = work.repartition(*[F.col(c) for c in [*group, b]])
+    out = rows.join(prefix, on=[*group, b], how="left")
     for i, agg in enumerate(aggs):
         v = F.col(f"__scan_v{i}")
         p = F.col(f"__scan_p{i}")
