@@ -86,14 +86,18 @@ FROM last
 
 # --------------------------------------------------------------------------- tweets
 
-def decode_tweets(topic: DataFrame) -> DataFrame:
+def decode_tweets(topic: DataFrame, drop_copies: bool = True) -> DataFrame:
     """``seq, rec_ts``, the five tweet fields and ``reject_reason``.
 
     ``malformed``: the payload is not a JSON object; ``bad_type``: a field holds a value
     of the wrong JSON type (numbers as strings of digits are fine). Rejected rows keep
     null fields. ``Source``, ``User`` and unknown fields are dropped; text is exact.
+    With ``drop_copies`` off, re-delivered copies stay (for callers that remove them
+    from their smaller output instead of shuffling every tweet).
     """
-    recs = distinct_records(with_parsed_payload(topic, schemas.TWEET_WIRE))
+    recs = with_parsed_payload(topic, schemas.TWEET_WIRE)
+    if drop_copies:
+        recs = distinct_records(recs)
     d = decode_parsed(schemas.TWEET_WIRE)
     reason = (F.when(~d.is_object, F.lit("malformed"))
               .when(d.any_bad_type, F.lit("bad_type")))
