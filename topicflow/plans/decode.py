@@ -212,28 +212,38 @@ def catalog_ignored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- event time
 
 def with_event_time(recs: DataFrame, ts_text: str, parsed_ok: str,
-                    drop_copies: bool = False) -> DataFrame:
+                    drop_copies: bool = False, seed: DataFrame | None = None) -> DataFrame:
     """Event time from the payload with the partition-time fallback.
 
     ``ts_text`` holds the payload timestamp text (null when absent) and ``parsed_ok``
     says whether the payload was usable. A present timestamp must be an ISO-8601 UTC
     instant; a missing one takes the highest event time of earlier records of the same
     topic partition in arrival order (``fallback``).
+
+    ``seed`` (``topic_part, event_ts``) gives each partition's highest event time from
+    before these records, as a stream carries it from one micro-batch to the next.
     """
     parsed = parse_instant(F.col(ts_text))
     own = F.when(F.col(parsed_ok), parsed)
+    rows = recs.withColumn("__own_ts", own).withColumn("__seed", F.lit(False))
+    if seed is not None:
+        seeds = seed.select(
+            F.lit(-1).cast("bigint").alias("seq"), F.col("topic_part").cast("int").alias("topic_part"),
+            F.timestamp_micros(F.lit(-62135596800000000)).alias("rec_ts"),
+            F.col("event_ts").alias("__own_ts"), F.lit(True).alias("__seed"))
+        rows = rows.unionByName(seeds, allowMissingColumns=True)
     scanned = running_scan(
-        recs.withColumn("__own_ts", own), group=["topic_part"], order=["rec_ts", "seq"],
+        rows, group=["topic_part"], order=["rec_ts", "seq"],
         bucket=time_bucket(F.col("rec_ts"), SCAN_BUCKET_SECONDS),
         aggs=[ScanAgg("__partition_ts", "max", F.col("__own_ts"))],
         drop_copies_of="seq" if drop_copies else None)
     missing = F.col(parsed_ok) & F.col(ts_text).isNull()
     fallback = missing & F.col("__partition_ts").isNotNull()
     event_ts = F.when(fallback, F.col("__partition_ts")).otherwise(F.col("__own_ts"))
-    return (scanned
+    return (scanned.filter(~F.col("__seed"))
             .withColumn("fallback", F.coalesce(fallback, F.lit(False)))
             .withColumn("event_ts", event_ts)
-            .drop("__own_ts", "__partition_ts"))
+            .drop("__own_ts", "__partition_ts", "__seed"))
 
 
 def _payload_timestamp_text(schema) -> F.Column:
@@ -241,16 +251,17 @@ def _payload_timestamp_text(schema) -> F.Column:
     return F.when(is_object(F.col("payload"), F.col(PARSED_COL)), parsed_text("timestamp"))
 
 
-def decode_pulses(topic: DataFrame) -> DataFrame:
+def decode_pulses(topic: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """``seq, topic_part, rec_ts, key, event_ts, fallback, rejected`` per pulse record.
 
     Copies are dropped inside the event-time scan, so the topic is shuffled once.
+    ``seed`` carries partition time in from earlier records (see ``with_event_time``).
     """
     obj = is_object(F.col("payload"), F.col(PARSED_COL))
     base = with_parsed_payload(topic, schemas.PULSE).select(
         "seq", "topic_part", "rec_ts", F.col("rec_key").alias("key"),
         obj.alias("__ok"), _payload_timestamp_text(schemas.PULSE).alias("__ts_text"))
-    timed = with_event_time(base, "__ts_text", "__ok", drop_copies=True)
+    timed = with_event_time(base, "__ts_text", "__ok", drop_copies=True, seed=seed)
     return timed.select("seq", "topic_part", "rec_ts", "key", "event_ts", "fallback",
                         F.col("event_ts").isNull().alias("rejected"))
 

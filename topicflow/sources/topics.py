@@ -31,14 +31,29 @@ def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.TOPIC.fields])
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_topic_stream(spark: SparkSession, tables_dir: str, name: str,
                       schema: T.StructType = schemas.TOPIC,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic table (a parquet file or folder of files)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Streaming read of a topic table.
+
+    A table stored as a folder of parquet files streams file by file (new files are
+    picked up as they land; ``max_files_per_trigger`` caps a micro-batch). A table
+    stored as one parquet file streams as one micro-batch.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def distinct_records(topic: DataFrame) -> DataFrame:
