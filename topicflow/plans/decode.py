@@ -368,42 +368,64 @@ def topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seq", "topic_part", "rec_ts", "rec_key", "payload")
 
 
-def _topic_stats(topic: DataFrame, name: str) -> DataFrame:
-    return topic.agg(
+def quality_counts(flagged: DataFrame, name: str) -> DataFrame:
+    """Rows, records, copies, rejects and null keys of one topic in a single pass.
+
+    ``flagged`` holds every delivered row with ``seq``, ``rec_key`` and a per-record
+    ``rejected`` flag (copies share it). Rows are first combined per ``seq`` (a partial
+    aggregation), then summed.
+    """
+    per_record = flagged.groupBy("seq").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("rec_key").isNull().cast("int")).alias("null_key"),
+        F.max(F.col("rejected").cast("int")).alias("rejected"))
+    return per_record.agg(
         F.lit(name).alias("table_name"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("seq").alias("records"),
-        F.count_distinct(F.when(F.col("rec_key").isNull(), F.col("seq"))).alias("null_keys"))
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("records"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("copies"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
+        F.coalesce(F.sum("null_key"), F.lit(0)).cast("bigint").alias("null_keys"))
 
 
-def _rejects(decoded: DataFrame, name: str, flag) -> DataFrame:
-    return decoded.agg(F.lit(name).alias("table_name"),
-                       F.count(F.when(flag, F.lit(1))).alias("rejected"))
+def _flag_rows(topic: DataFrame, schema, rejected) -> DataFrame:
+    parsed = with_parsed_payload(topic, schema)
+    return parsed.select("seq", "rec_key", rejected.alias("rejected"))
 
 
 def decode_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, records, copies, rejects and null keys per topic."""
-    topics = ["tweet_records", "score_records", "player_records", "pulse_records",
-              "body_temp_records", "turbine_reported", "turbine_desired"]
-    stats = None
-    for name in topics:
-        s = _topic_stats(read_topic(spark, tables_dir, name), name)
-        stats = s if stats is None else stats.unionByName(s)
-    player_recs = distinct_records(with_parsed_payload(read_topic(spark, tables_dir, "player_records"),
-                                                       schemas.NAMED_ENTITY))
-    player_bad = player_recs.withColumn(
-        "__bad", F.col("payload").isNotNull() & ~is_object(F.col("payload"), F.col(PARSED_COL)))
-    rejects = (
-        _rejects(tweet_decode(spark, tables_dir), "tweet_records", F.col("reject_reason").isNotNull())
-        .unionByName(_rejects(score_decode(spark, tables_dir), "score_records",
-                              F.col("reject_reason").isNotNull()))
-        .unionByName(_rejects(player_bad, "player_records", F.col("__bad")))
-        .unionByName(_rejects(pulse_decode(spark, tables_dir), "pulse_records", F.col("rejected")))
-        .unionByName(_rejects(body_temp_decode(spark, tables_dir), "body_temp_records", F.col("rejected")))
-        .unionByName(_rejects(decode_turbine_states(read_topic(spark, tables_dir, "turbine_reported"),
-                                                    "reported"), "turbine_reported", F.col("rejected")))
-        .unionByName(_rejects(decode_turbine_states(read_topic(spark, tables_dir, "turbine_desired"),
-                                                    "desired"), "turbine_desired", F.col("rejected"))))
-    return (stats.join(rejects, "table_name")
-            .select("table_name", "rows", "records", (F.col("rows") - F.col("records")).alias("copies"),
-                    "rejected", "null_keys"))
+    def topic(name):
+        return read_topic(spark, tables_dir, name)
+
+    obj = is_object(F.col("payload"), F.col(PARSED_COL))
+    tweets = decode_parsed(schemas.TWEET_WIRE)
+    scores = decode_parsed(schemas.SCORE_EVENT)
+    turbines = decode_parsed(schemas.TURBINE_STATE)
+    score_missing = (scores.fields["score"].isNull() | scores.fields["product_id"].isNull()
+                     | scores.fields["player_id"].isNull())
+    parts = [
+        quality_counts(_flag_rows(topic("tweet_records"), schemas.TWEET_WIRE,
+                                  ~tweets.is_object | tweets.any_bad_type), "tweet_records"),
+        quality_counts(_flag_rows(topic("score_records"), schemas.SCORE_EVENT,
+                                  ~scores.is_object | score_missing), "score_records"),
+        quality_counts(_flag_rows(topic("player_records"), schemas.NAMED_ENTITY,
+                                  F.col("payload").isNotNull() & ~obj), "player_records"),
+        quality_counts(_flag_rows(topic("turbine_reported"), schemas.TURBINE_STATE,
+                                  ~turbines.is_object | turbines.fields["wind_speed_mph"].isNull()),
+                       "turbine_reported"),
+        quality_counts(_flag_rows(topic("turbine_desired"), schemas.TURBINE_STATE, ~turbines.is_object),
+                       "turbine_desired"),
+    ]
+    # Event-time decoding needs the partition-time scan, which keeps one row per record.
+    for name, decoder in (("pulse_records", decode_pulses), ("body_temp_records", decode_body_temps)):
+        raw = topic(name)
+        rejected = decoder(raw).agg(F.lit(name).alias("table_name"),
+                                    F.count(F.when(F.col("rejected"), 1)).alias("rejected"))
+        stats = quality_counts(raw.withColumn("rejected", F.lit(False)), name).drop("rejected")
+        parts.append(stats.join(rejected, "table_name")
+                     .select("table_name", "rows", "records", "copies", "rejected", "null_keys"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
