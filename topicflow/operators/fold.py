@@ -10,8 +10,9 @@ fold.  ``top_k_updates`` keeps that parallel with a bucketed prefix scan:
    folded in bucket order to give the state *before* every bucket;
 4. each ``(key, bucket)`` is folded event by event from that state.
 
-Steps 3 and 4 run as grouped pandas functions; a hot key is split across as many
-tasks as it has buckets, and step 3 only sees k rows per bucket.
+Steps 3 and 4 are secondary-sort folds: one hash shuffle, a sort inside partitions
+and a streaming ``mapInPandas`` pass, with no per-group Python call. A hot key is
+split across as many tasks as it has buckets, and step 3 only sees k rows per bucket.
 """
 
 from __future__ import annotations

@@ -84,6 +84,48 @@ FROM last
 """
 
 
+# DuckDB statement of pulse_decode: running maximum of earlier event times per partition.
+PULSE_DECODE_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, topic_part, rec_ts, rec_key, payload FROM pulse_records),
+p AS (
+  SELECT seq, topic_part, rec_ts, rec_key,
+         coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS obj, payload
+  FROM r),
+t AS (
+  SELECT *, CASE WHEN obj THEN json_extract_string(payload, '$.timestamp') END AS ts_text FROM p),
+o AS (
+  SELECT *,
+         CASE WHEN obj AND regexp_full_match(ts_text,
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z')
+              THEN make_timestamp(epoch_us(TRY_CAST(replace(replace(substr(ts_text, 1, 26), 'T', ' '), 'Z', '')
+                                                    AS TIMESTAMP)) // 1000 * 1000) END AS own
+  FROM t),
+w AS (
+  SELECT *, max(own) OVER (PARTITION BY topic_part ORDER BY rec_ts, seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM o)
+SELECT seq, topic_part, rec_key AS key,
+       CASE WHEN NOT obj THEN NULL WHEN ts_text IS NOT NULL THEN own ELSE before END AS event_ts,
+       coalesce(obj AND ts_text IS NULL AND before IS NOT NULL, false) AS fallback,
+       (CASE WHEN NOT obj THEN NULL WHEN ts_text IS NOT NULL THEN own ELSE before END) IS NULL AS rejected
+FROM w
+"""
+
+# DuckDB statement of the usable player changelog records (key, order, version).
+PLAYER_CHANGELOG_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, rec_ts, rec_key, payload FROM player_records),
+u AS (
+  SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS obj
+  FROM r WHERE rec_key IS NOT NULL)
+SELECT seq, rec_ts, rec_key AS key, payload IS NULL AS tombstone,
+       CASE WHEN obj AND regexp_full_match(json_extract_string(payload, '$.id'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(payload, '$.id') AS BIGINT) END AS id,
+       CASE WHEN obj AND json_type(payload, '$.name') = 'VARCHAR'
+            THEN json_extract_string(payload, '$.name') END AS name
+FROM u WHERE payload IS NULL OR obj
+"""
+
+
 # --------------------------------------------------------------------------- tweets
 
 def decode_tweets(topic: DataFrame, drop_copies: bool = True) -> DataFrame:

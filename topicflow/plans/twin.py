@@ -57,6 +57,42 @@ FROM cmd WHERE key IS NOT NULL AND day IS NOT NULL AND t IS NOT NULL
 GROUP BY key, day
 """
 
+# DuckDB statement of turbine_twin_updates: both slots as last non-null states per device.
+TURBINE_TWIN_UPDATES_SQL = r"""
+WITH raw AS (
+  SELECT DISTINCT ON (seq) 'reported' AS source, 0 AS rank, seq, rec_ts, rec_key, payload FROM turbine_reported
+  UNION ALL
+  SELECT DISTINCT ON (seq) 'desired', 1, seq, rec_ts, rec_key, payload FROM turbine_desired),
+p AS (
+  SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS obj FROM raw),
+d AS (
+  SELECT source, rank, seq, rec_ts, rec_key AS key,
+         json_extract_string(payload, '$.timestamp') AS ts,
+         CASE WHEN regexp_full_match(json_extract_string(payload, '$.wind_speed_mph'),
+                                     '-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
+              THEN TRY_CAST(json_extract_string(payload, '$.wind_speed_mph') AS DOUBLE) END AS wind,
+         CASE WHEN json_type(payload, '$.power') = 'VARCHAR' AND json_extract_string(payload, '$.power') IN ('ON', 'OFF')
+              THEN json_extract_string(payload, '$.power') END AS power,
+         CASE WHEN json_type(payload, '$.type') = 'VARCHAR'
+                   AND json_extract_string(payload, '$.type') IN ('DESIRED', 'REPORTED')
+              THEN json_extract_string(payload, '$.type') END AS type
+  FROM p WHERE obj),
+accepted AS (SELECT * FROM d WHERE source = 'desired' OR wind IS NOT NULL),
+events AS (
+  SELECT source, rank, seq, 0 AS sub_seq, rec_ts, key, ts, wind, power, type FROM accepted
+  UNION ALL
+  SELECT source, rank, seq, 1, rec_ts, key, ts, wind, 'OFF', 'DESIRED' FROM accepted
+  WHERE source = 'reported' AND wind > 65 AND power = 'ON'),
+s AS (
+  SELECT *, struct_pack("timestamp" := ts, wind_speed_mph := wind, power := power, "type" := type) AS st
+  FROM events WHERE type IS NOT NULL AND key IS NOT NULL)
+SELECT source, seq, sub_seq, key,
+       last_value(CASE WHEN type = 'DESIRED' THEN st END IGNORE NULLS) OVER w AS desired,
+       last_value(CASE WHEN type = 'REPORTED' THEN st END IGNORE NULLS) OVER w AS reported
+FROM s
+WINDOW w AS (PARTITION BY key ORDER BY rec_ts, rank, seq, sub_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 # Reports sort before desired states that arrive at the same instant.
 SOURCE_RANK = {"reported": 0, "desired": 1}
 
