@@ -32,7 +32,8 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def asof_latest(events: DataFrame, table: DataFrame, key: str, ts: str, seq: str,
-                value: str, *, bucket_seconds: int = 3600, out: str = "asof") -> DataFrame:
+                value: str, *, bucket_seconds: int = 3600, out: str = "asof",
+                materialize_input: bool = True) -> DataFrame:
     """Attach to each event the latest ``table`` row with the same key and ``ts`` at or
     before the event's ``ts``.
 
@@ -57,7 +58,8 @@ def asof_latest(events: DataFrame, table: DataFrame, key: str, ts: str, seq: str
     scanned = running_scan(
         both, group=[key], order=[ts, "__side", seq],
         bucket=time_bucket(F.col(ts), bucket_seconds),
-        aggs=[ScanAgg(out, "last", F.col("__tv"))], include_current=False)
+        aggs=[ScanAgg(out, "last", F.col("__tv"))], include_current=False,
+        materialize_input=materialize_input)
     return scanned.filter(F.col("__side") == 1).drop("__side", "__tv")
 
 

@@ -29,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicflow.checkpoints import materialize
+
 _KINDS = ("max", "min", "last")
 
 
@@ -38,11 +40,13 @@ class ScanAgg:
 
     ``kind`` is ``max``, ``min`` or ``last``. ``last`` is the nearest non-null value in
     scan direction: the last one before (forward) or the first one after (backward).
+    ``total`` names an extra column with the value over the whole group (all rows).
     """
 
     name: str
     kind: str
     value: Column
+    total: str | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in _KINDS:
@@ -55,7 +59,8 @@ def _cols(items: Sequence[str | Column]) -> list[Column]:
 
 def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
                  bucket: Column, aggs: Sequence[ScanAgg], *, include_current: bool = False,
-                 backward: bool = False, drop_copies_of: str | None = None) -> DataFrame:
+                 backward: bool = False, drop_copies_of: str | None = None,
+                 materialize_input: bool = False) -> DataFrame:
     """Add one column per ``ScanAgg`` holding its value over the other rows of the group.
 
     Forward scans look at rows before the current one in ``order`` (and the current
@@ -67,6 +72,10 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
     (equal in every column, so adjacent in ``order``); all but one are dropped in the
     same pass, saving a separate de-duplication shuffle. Use it only with values that
     a copy cannot change (``max``/``min``/``last`` over the rows' own values, forward).
+
+    ``materialize_input`` writes the input once to the shared checkpoint folder before
+    the summary and row branches read it; use it when the input is costly to compute
+    twice (parsed and de-duplicated topics).
     """
     order_cols = _cols(order)
     b = "__scan_bucket"
@@ -79,6 +88,8 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
     group = group_keys
     for i, agg in enumerate(aggs):
         work = work.withColumn(f"__scan_v{i}", agg.value)
+    if materialize_input:
+        work = materialize(work)
     order_key = F.struct(*order_cols)
 
     # 2. one summary per (group, bucket): a partial aggregation, so only one small row
@@ -114,6 +125,12 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
         else:
             p = F.last(s_col, ignorenulls=True)
         prefix_cols.append(p.over(over_buckets).alias(f"__scan_p{i}"))
+        if agg.total:
+            whole = Window.partitionBy(*group).orderBy(F.col(b)).rowsBetween(
+                Window.unboundedPreceding, Window.unboundedFollowing)
+            t = {"max": F.max(s_col), "min": F.min(s_col)}.get(
+                agg.kind, F.first(s_col, ignorenulls=True) if backward else F.last(s_col, ignorenulls=True))
+            prefix_cols.append(t.over(whole).alias(agg.total))
     prefix = summary.select(*group, b, *prefix_cols)
 
     # 4. scan inside the bucket and combine with the earlier buckets

@@ -28,33 +28,28 @@ def window_start(ts: Column, size_seconds: int) -> Column:
 def mark_late(records: DataFrame, partition: str, ts: str, size_seconds: int, grace_seconds: int,
               order: tuple[str, ...] = ("rec_ts", "seq"), bucket_seconds: int = 60) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``stream_ts`` (highest earlier event time in
-    the partition) and ``late`` to records with a non-null event time ``ts``."""
+    the partition), ``partition_end_ts`` (highest event time of the whole partition)
+    and ``late`` to records with a non-null event time ``ts``."""
     with_windows = (records
                     .withColumn("window_start", window_start(F.col(ts), size_seconds))
                     .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {size_seconds} SECONDS")))
     scanned = running_scan(
         with_windows, group=[partition], order=list(order),
         bucket=time_bucket(F.col(order[0]), bucket_seconds),
-        aggs=[ScanAgg("stream_ts", "max", F.col(ts))])
+        aggs=[ScanAgg("stream_ts", "max", F.col(ts), total="partition_end_ts")])
     close_at = F.col("window_end") + F.expr(f"INTERVAL {grace_seconds} SECONDS")
     return scanned.withColumn("late", F.coalesce(F.col("stream_ts") >= close_at, F.lit(False)))
 
 
-def window_counts(marked: DataFrame, key: str, partition: str, ts: str,
-                  grace_seconds: int) -> DataFrame:
+def window_counts(marked: DataFrame, key: str, ts: str, grace_seconds: int) -> DataFrame:
     """Counts of non-late records per ``(key, window)`` with ``last_ts`` and ``closed``.
 
-    ``closed`` holds when the highest event time of the window's partition (over all
-    records of ``marked``) reaches the window end plus grace.
+    ``closed`` holds when the highest event time of a partition holding the window's
+    records reaches the window end plus grace (``partition_end_ts`` from ``mark_late``).
+    One partial aggregation; no second pass over the records.
     """
-    stream_end = marked.groupBy(partition).agg(F.max(ts).alias("__partition_max"))
-    counted = marked.filter(~F.col("late"))
-    per_window = (counted.groupBy(key, "window_start", "window_end", partition)
-                  .agg(F.count(F.lit(1)).alias("pulses"), F.max(ts).alias("last_ts")))
-    # One row per partition: bounded by the topic's partition count.
-    with_end = per_window.join(F.broadcast(stream_end), partition, "left")
     close_at = F.col("window_end") + F.expr(f"INTERVAL {grace_seconds} SECONDS")
-    return (with_end
-            .groupBy(key, "window_start", "window_end")
-            .agg(F.sum("pulses").alias("pulses"), F.max("last_ts").alias("last_ts"),
-                 F.max(F.coalesce(F.col("__partition_max") >= close_at, F.lit(False))).alias("closed")))
+    counted = marked.filter(~F.col("late"))
+    return (counted.groupBy(key, "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("pulses"), F.max(ts).alias("last_ts"),
+                 F.max(F.coalesce(F.col("partition_end_ts") >= close_at, F.lit(False))).alias("closed")))

@@ -147,7 +147,7 @@ def twin_updates(events: DataFrame) -> DataFrame:
         bucket=time_bucket(F.col("rec_ts"), SCAN_BUCKET_SECONDS),
         aggs=[ScanAgg("prev_desired", "last", F.when(F.col("type") == "DESIRED", F.col("__state"))),
               ScanAgg("prev_reported", "last", F.when(F.col("type") == "REPORTED", F.col("__state")))],
-        include_current=False)
+        include_current=False, materialize_input=True)
     return (scanned
             .withColumn("desired", F.when(F.col("type") == "DESIRED", F.col("__state"))
                         .otherwise(F.col("prev_desired")))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicflow.checkpoints import materialize
 from topicflow.functions.json import to_json_omit_nulls
 from topicflow.functions.text import shortest_double_text
 from topicflow.operators.joins import interval_join
@@ -31,8 +32,14 @@ JOIN_WITHIN_MS = 60_000
 
 
 def eligible_pulses(pulses_topic: DataFrame) -> DataFrame:
-    """Decoded pulses that reach the window count: not rejected, with a key."""
-    return decode_pulses(pulses_topic).filter(~F.col("rejected") & F.col("key").isNotNull())
+    """Decoded pulses that reach the window count: not rejected, with a key.
+
+    The narrow decoded rows are materialized once, so the stream-time scan reads them
+    for its bucket summaries and its rows without parsing the topic again.
+    """
+    decoded = materialize(decode_pulses(pulses_topic).select("seq", "topic_part", "rec_ts", "key", "event_ts",
+                                                             "rejected"))
+    return decoded.filter(~F.col("rejected") & F.col("key").isNotNull())
 
 
 def marked_pulses(pulses_topic: DataFrame) -> DataFrame:
@@ -43,8 +50,7 @@ def marked_pulses(pulses_topic: DataFrame) -> DataFrame:
 
 def windows_of(pulses_topic: DataFrame) -> DataFrame:
     """``key, window_start, window_end, pulses, last_ts, closed`` per counted window."""
-    return window_counts(marked_pulses(pulses_topic), key="key", partition="topic_part",
-                         ts="event_ts", grace_seconds=GRACE_SECONDS)
+    return window_counts(marked_pulses(pulses_topic), key="key", ts="event_ts", grace_seconds=GRACE_SECONDS)
 
 
 def fevers_of(temps_topic: DataFrame) -> DataFrame:
