@@ -56,16 +56,15 @@ def fold_top_k(state: list[dict], entry: dict, value: str, k: int) -> list[dict]
 def _records(pdf: pd.DataFrame, schema: T.StructType) -> Iterable[dict]:
     """Rows of ``pdf`` as dicts with Spark nulls restored (Arrow turns null ints into NaN)."""
     names = [f.name for f in schema.fields]
-    integral = {f.name for f in schema.fields
-                if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))}
-    for row in pdf[names].itertuples(index=False, name=None):
-        rec = {}
-        for name, x in zip(names, row):
-            if name in integral:
-                rec[name] = None if x is None or (isinstance(x, float) and math.isnan(x)) else int(x)
-            else:
-                rec[name] = x
-        yield rec
+    columns = []
+    for f in schema.fields:
+        col = pdf[f.name]
+        if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            columns.append([None if pd.isna(x) else int(x) for x in col.tolist()])
+        else:
+            columns.append(col.tolist())
+    for values in zip(*columns):
+        yield dict(zip(names, values))
 
 
 def _sorted_fold(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], fn,
@@ -144,8 +143,11 @@ def top_k_updates(events: DataFrame, group: str, value: str, order: Sequence[str
     init_rows = initial.select(group, "__b", F.lit(0).alias("__kind"), "__pos",
                                *[F.lit(None).cast(ev.schema[c].dataType).alias(c) for c in passthrough],
                                *entry_cols)
+    # The fold returns flat columns (entry i, field c → "__e{i}_{c}") that Arrow moves
+    # cheaply; the list of structs is assembled in the JVM afterwards.
+    flat = [T.StructField(f"__e{i}_{f.name}", f.dataType) for i in range(k) for f in entry_schema.fields]
     out_schema = T.StructType([events.schema[event_id], events.schema[group],
-                               T.StructField(out, T.ArrayType(entry_schema))])
+                               T.StructField("__n", T.IntegerType()), *flat])
 
     def fold_events(rows):
         current = None
@@ -158,7 +160,13 @@ def top_k_updates(events: DataFrame, group: str, value: str, order: Sequence[str
                 state.append(entry)
                 continue
             state = fold_top_k(state, entry, value, k)
-            yield {event_id: r[event_id], group: r[group], out: [dict(e) for e in state]}
-
-    return _sorted_fold(init_rows.unionByName(ev_rows), [group, "__b"],
-                        [group, "__b", "__kind", "__pos", *order], fold_events, out_schema)
+            rec = {event_id: r[event_id], group: r[group], "__n": len(state)}
+            for i, e in enumerate(state):
+                for c in entry_cols:
+                    rec[f"__e{i}_{c}"] = e[c]
+            yield rec
+
+    folded = _sorted_fold(init_rows.unionByName(ev_rows), [group, "__b"],
+                          [group, "__b", "__kind", "__pos", *order], fold_events, out_schema)
+    entries = F.array(*[F.struct(*[F.col(f"__e{i}_{c}").alias(c) for c in entry_cols]) for i in range(k)])
+    return folded.select(event_id, group, F.slice(entries, 1, F.col("__n")).alias(out))
