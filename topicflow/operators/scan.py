@@ -79,15 +79,13 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
     """
     order_cols = _cols(order)
     b = "__scan_bucket"
-    work = df.withColumn(b, bucket)
     # Null group values form their own group: scan on non-null stand-ins.
-    group_keys = []
-    for i, g in enumerate(group):
-        work = work.withColumn(f"__scan_g{i}", _non_null(df, g))
-        group_keys.append(f"__scan_g{i}")
+    group_keys = [f"__scan_g{i}" for i in range(len(group))]
+    work = df.select(
+        "*", bucket.alias(b),
+        *[_non_null(df, g).alias(k) for g, k in zip(group, group_keys)],
+        *[agg.value.alias(f"__scan_v{i}") for i, agg in enumerate(aggs)])
     group = group_keys
-    for i, agg in enumerate(aggs):
-        work = work.withColumn(f"__scan_v{i}", agg.value)
     if materialize_input:
         work = materialize(work)
     order_key = F.struct(*order_cols)
@@ -143,6 +141,7 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
     # prefix table and the in-bucket window both keep that partitioning.
     rows = work.repartition(*[F.col(c) for c in [*group, b]])
     out = rows.join(prefix, on=[*group, b], how="left")
+    results = []
     for i, agg in enumerate(aggs):
         v = F.col(f"__scan_v{i}")
         p = F.col(f"__scan_p{i}")
@@ -154,9 +153,10 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
             result = F.coalesce(F.first(v, ignorenulls=True).over(in_bucket), p)
         else:
             result = F.coalesce(F.last(v, ignorenulls=True).over(in_bucket), p)
-        out = out.withColumn(agg.name, result)
+        results.append(result.alias(agg.name))
     if drop_copies_of is not None:
-        out = out.withColumn("__scan_prev", F.lag(drop_copies_of).over(part))
+        results.append(F.lag(drop_copies_of).over(part).alias("__scan_prev"))
+    out = out.select("*", *results)
     if drop_copies_of is not None:
         out = (out.filter(F.col("__scan_prev").isNull() | (F.col("__scan_prev") != F.col(drop_copies_of)))
                .drop("__scan_prev"))
