@@ -126,6 +126,15 @@ FROM u WHERE payload IS NULL OR obj
 """
 
 
+# DuckDB statement of player_history: each version ends at the key's next record.
+PLAYER_HISTORY_SQL = f"""
+WITH c AS ({PLAYER_CHANGELOG_SQL}),
+l AS (SELECT *, lead(rec_ts) OVER (PARTITION BY key ORDER BY rec_ts, seq) AS valid_to FROM c)
+SELECT key, seq AS version_seq, id, name, rec_ts AS valid_from, valid_to
+FROM l WHERE NOT tombstone
+"""
+
+
 # --------------------------------------------------------------------------- tweets
 
 def decode_tweets(topic: DataFrame, drop_copies: bool = True) -> DataFrame:

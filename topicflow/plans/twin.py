@@ -93,6 +93,21 @@ FROM s
 WINDOW w AS (PARTITION BY key ORDER BY rec_ts, rank, seq, sub_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+# DuckDB statement of high_wind_shutdowns: a DESIRED/OFF copy of each qualifying report.
+HIGH_WIND_SHUTDOWNS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, rec_key, payload FROM turbine_reported),
+o AS (SELECT * FROM r WHERE coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)),
+f AS (
+  SELECT seq, rec_key AS key, json_extract_string(payload, '$.timestamp') AS "timestamp",
+         CASE WHEN regexp_full_match(json_extract_string(payload, '$.wind_speed_mph'),
+                                     '-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
+              THEN TRY_CAST(json_extract_string(payload, '$.wind_speed_mph') AS DOUBLE) END AS wind_speed_mph,
+         CASE WHEN json_type(payload, '$.power') = 'VARCHAR' THEN json_extract_string(payload, '$.power') END AS power
+  FROM o)
+SELECT seq, key, "timestamp", wind_speed_mph, 'OFF' AS power, 'DESIRED' AS "type"
+FROM f WHERE wind_speed_mph IS NOT NULL AND wind_speed_mph > 65 AND power = 'ON'
+"""
+
 # Reports sort before desired states that arrive at the same instant.
 SOURCE_RANK = {"reported": 0, "desired": 1}
 
