@@ -1,5 +1,7 @@
-"""Sources: topic tables, keyed-line files and de-duplication of re-deliveries."""
+"""Sources and sinks: topic tables, keyed-line files, de-duplication of re-deliveries,
+quarantine and keyed-value outputs."""
 
+from topicflow.sources.sinks import write_keyed_values, write_with_quarantine
 from topicflow.sources.topics import (
     ARRIVAL_ORDER,
     distinct_records,
@@ -20,4 +22,6 @@ __all__ = [
     "read_topic_stream",
     "split_keyed_lines",
     "table_path",
+    "write_keyed_values",
+    "write_with_quarantine",
 ]
