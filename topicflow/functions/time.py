@@ -34,3 +34,13 @@ def millis_between(start: Column, end: Column) -> Column:
 def time_bucket(ts: Column, width_seconds: int) -> Column:
     """Epoch-aligned bucket number of ``ts`` for buckets ``width_seconds`` wide."""
     return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("bigint")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """``ts`` truncated to the start of its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3_600)) * F.lit(3_600))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from topicflow import schemas
 from topicflow.functions.json import to_json_omit_nulls
-from topicflow.functions.time import parse_instant, time_bucket, whole_days_between
+from topicflow.functions.time import parse_instant, time_bucket, utc_date, whole_days_between
 from topicflow.operators.scan import ScanAgg, running_scan
 from topicflow.plans.decode import decode_turbine_states
 from topicflow.sources.topics import read_topic
@@ -259,7 +259,7 @@ def shutdowns_per_device_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     cmds = high_wind_shutdowns(spark, tables_dir)
     t = parse_instant(F.col("timestamp"))
     return (cmds.filter(F.col("key").isNotNull() & t.isNotNull())
-            .groupBy("key", F.to_date(t).alias("day"))
+            .groupBy("key", utc_date(t).alias("day"))
             .agg(F.count(F.lit(1)).alias("shutdowns"), F.max("wind_speed_mph").alias("max_wind")))
 
 
@@ -273,7 +273,7 @@ def wind_speed_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFra
     t = parse_instant(F.col("timestamp"))
     usable = reported.filter(~F.col("rejected") & F.col("key").isNotNull() & t.isNotNull())
     q = F.percentile_approx("wind_speed_mph", [0.5, 0.95], QUANTILE_ACCURACY)
-    return (usable.groupBy("key", F.to_date(t).alias("day"))
+    return (usable.groupBy("key", utc_date(t).alias("day"))
             .agg(F.count(F.lit(1)).alias("reports"), q.alias("q"))
             .select("key", "day", "reports", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
 

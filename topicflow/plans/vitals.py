@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from topicflow.checkpoints import materialize
 from topicflow.functions.json import to_json_omit_nulls
 from topicflow.functions.text import shortest_double_text
+from topicflow.functions.time import utc_date
 from topicflow.operators.joins import interval_join
 from topicflow.operators.windows import mark_late, window_counts
 from topicflow.plans.decode import decode_body_temps, decode_pulses
@@ -152,7 +153,7 @@ def sirs_monitor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per patient and day with the highest rate and temperature."""
     alerts = sirs_alerts(spark, tables_dir)
-    return (alerts.groupBy("key", F.to_date("window_start").alias("day"))
+    return (alerts.groupBy("key", utc_date(F.col("window_start")).alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("window_start").alias("windows"),
                  F.max("heart_rate").alias("max_heart_rate"),
                  F.max("body_temp.temperature").alias("max_temperature")))
