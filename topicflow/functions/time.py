@@ -26,11 +26,6 @@ def whole_days_between(start: Column, end: Column) -> Column:
     return F.floor((F.unix_millis(end) - F.unix_millis(start)) / F.lit(MILLIS_PER_DAY)).cast("bigint")
 
 
-def millis_between(start: Column, end: Column) -> Column:
-    """``end - start`` in whole milliseconds."""
-    return F.unix_millis(end) - F.unix_millis(start)
-
-
 def time_bucket(ts: Column, width_seconds: int) -> Column:
     """Epoch-aligned bucket number of ``ts`` for buckets ``width_seconds`` wide."""
     return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("bigint")
