@@ -31,6 +31,37 @@ HIGH_BPM = 100
 FEVER_ABOVE = 100.4
 JOIN_WITHIN_MS = 60_000
 
+# DuckDB statement of fever_readings: decoded temperatures (partition-time fallback for
+# a missing timestamp) strictly above 100.4, unit ignored.
+FEVER_READINGS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, topic_part, rec_ts, rec_key, payload FROM body_temp_records),
+p AS (
+  SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS obj FROM r),
+t AS (
+  SELECT seq, topic_part, rec_ts, rec_key, obj,
+         CASE WHEN obj THEN json_extract_string(payload, '$.timestamp') END AS ts_text,
+         CASE WHEN obj AND regexp_full_match(json_extract_string(payload, '$.temperature'),
+                                             '-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
+              THEN TRY_CAST(json_extract_string(payload, '$.temperature') AS DOUBLE) END AS temperature,
+         CASE WHEN obj AND json_type(payload, '$.unit') = 'VARCHAR' THEN json_extract_string(payload, '$.unit') END AS unit
+  FROM p),
+o AS (
+  SELECT *,
+         CASE WHEN obj AND regexp_full_match(ts_text,
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z')
+              THEN make_timestamp(epoch_us(TRY_CAST(replace(replace(substr(ts_text, 1, 26), 'T', ' '), 'Z', '')
+                                                    AS TIMESTAMP)) // 1000 * 1000) END AS own
+  FROM t),
+w AS (
+  SELECT *, max(own) OVER (PARTITION BY topic_part ORDER BY rec_ts, seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM o),
+e AS (SELECT *, CASE WHEN NOT obj THEN NULL WHEN ts_text IS NOT NULL THEN own ELSE before END AS event_ts FROM w)
+SELECT seq, rec_key AS key, event_ts, temperature, unit
+FROM e
+WHERE event_ts IS NOT NULL AND rec_key IS NOT NULL AND temperature IS NOT NULL AND temperature > 100.4
+"""
+
 
 def eligible_pulses(pulses_topic: DataFrame) -> DataFrame:
     """Decoded pulses that reach the window count: not rejected, with a key.
