@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from topicflow.llm.chunks import BYTE_ALPHABET, ChunkMemory, byte_characters, pack_ids, split_word
@@ -98,7 +99,7 @@ def byte_bpe(ranks: str) -> ByteBpe:
 def encode_with(ranks: str) -> Callable[[Column], Column]:
     """Column function from text to packed ids (little-endian unsigned 32-bit integers)."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(T.BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array(byte_bpe(ranks).encode(texts.to_pylist()), pa.binary())
 
@@ -108,7 +109,7 @@ def encode_with(ranks: str) -> Callable[[Column], Column]:
 def decode_with(ranks: str) -> Callable[[Column], Column]:
     """Column function from packed ids back to the encoded text's bytes."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(T.BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
         return pa.array([byte_bpe(ranks).decode(i or b"") for i in ids.to_pylist()], pa.binary())
 

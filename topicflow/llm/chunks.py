@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 # Characters with the Unicode property White_Space, which the split patterns call \s.
@@ -146,7 +147,7 @@ def encode_text(definition: str, end_id: int | None = None) -> Callable[[Column]
     ``end_id`` appended if it is given. A null text counts as empty."""
     end = b"" if end_id is None else pack_ids([end_id])
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(T.BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array([ids + end for ids in bpe_encoder(definition).encode(texts.to_pylist())], pa.binary())
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.llm.tables import read_table
 
@@ -110,7 +111,7 @@ def with_next_in_order(docs: DataFrame, parts: int | None = None) -> DataFrame:
     steps = [i / parts for i in range(1, parts)]
     bounds = np.array(sorted(set(placed.agg(F.percentile_approx("place", steps or [0.5]).alias("b")).first()["b"] or [])), np.int64)
 
-    @F.arrow_udf("int")
+    @F.arrow_udf(T.IntegerType())
     def part_of(places: pa.Array) -> pa.Array:
         return pa.array((len(bounds) - np.searchsorted(bounds, places.to_numpy())).astype(np.int32))
 

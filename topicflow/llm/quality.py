@@ -76,7 +76,7 @@ def measures(texts: pa.Array) -> pa.Array:
     return pa.array([form_measures(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 30) -> np.ndarray:
     """Logistic regression by Newton's method; the first weight is the constant."""
     x = np.column_stack([np.ones(len(x)), x])
     weights, penalty = np.zeros(x.shape[1]), np.diag([1e-6] + [ridge] * (x.shape[1] - 1))

@@ -28,6 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.checkpoints import materialize
 from topicflow.llm.components import connected_components
@@ -66,7 +67,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Column of fingerprints, as the signed long with the same 64 bits."""
 
-    @F.arrow_udf("long")
+    @F.arrow_udf(T.LongType())
     def fingerprints(texts: pa.Array) -> pa.Array:
         found = np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], np.uint64)
         return pa.array(found.view(np.int64))

@@ -16,6 +16,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.llm.chunks import BYTE_ALPHABET, BpeEncoder, ChunkMemory, byte_characters, split_word
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
@@ -66,7 +67,7 @@ def count_tokens(definition: str) -> Callable[[Column], Column]:
     """Column function: the number of tokens of a text, without added special tokens."""
     whole = whole_tokens(definition)
 
-    @F.arrow_udf("long")
+    @F.arrow_udf(T.LongType())
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(token_counter(definition, whole).count(texts.to_pylist()), pa.int64())
 

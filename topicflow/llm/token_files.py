@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.checkpoints import scratch_path
 from topicflow.llm.chunks import bpe_encoder, pack_ids
@@ -80,7 +81,7 @@ def file_starts(files: DataFrame) -> DataFrame:
     return totals.select("file_no", F.coalesce(F.sum("tokens_in_file").over(before), F.lit(0)).alias("file_start"))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def tokens_crc32(tokens: pa.Array) -> pa.Array:
     """CRC-32 of each list of token ids as little-endian unsigned 32-bit integers."""
     data = memoryview(np.ascontiguousarray(tokens.values.to_numpy(zero_copy_only=False), "<i4")).cast("B")
