@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from topicflow.llm.chunks import BYTE_ALPHABET, ChunkMemory, byte_characters, pack_ids, split_word
+from topicflow.llm.chunks import BYTE_ALPHABET, ChunkMemory, byte_characters, encode_documents, pack_ids, split_word
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,16 +96,6 @@ def byte_bpe(ranks: str) -> ByteBpe:
     return ByteBpe(ranks)
 
 
-def encode_with(ranks: str) -> Callable[[Column], Column]:
-    """Column function from text to packed ids (little-endian unsigned 32-bit integers)."""
-
-    @F.arrow_udf(T.BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(byte_bpe(ranks).encode(texts.to_pylist()), pa.binary())
-
-    return encode
-
-
 def decode_with(ranks: str) -> Callable[[Column], Column]:
     """Column function from packed ids back to the encoded text's bytes."""
 
@@ -119,7 +109,8 @@ def decode_with(ranks: str) -> Callable[[Column], Column]:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode its ids again, and return digests of both."""
     ranks = read_text(tokenizer_path("byte_bpe_50k.tiktoken"))
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode_with(ranks)("text").alias("ids"))
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = encode_documents(docs, lambda texts: byte_bpe(ranks).encode(texts))
     return encoded.select("doc_id", F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(decode_with(ranks)("ids"), 256).alias("decoded_sha256"))

@@ -16,9 +16,8 @@ from array import array
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 # Characters with the Unicode property White_Space, which the split patterns call \s.
@@ -31,6 +30,7 @@ WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-@[-`{-~].*)?)", re.DOTALL)
 REMEMBERED_CHUNKS = 800_000
 REMEMBERED_CHARS = 48
 CHARS_AT_ONCE = 4_000_000
+ROWS_AT_ONCE = 1000
 
 
 class ChunkMemory:
@@ -142,13 +142,20 @@ def bpe_encoder(definition: str) -> BpeEncoder:
     return BpeEncoder(definition)
 
 
-def encode_text(definition: str, end_id: int | None = None) -> Callable[[Column], Column]:
-    """Column function: a text's ids as little-endian unsigned 32-bit integers, with
-    ``end_id`` appended if it is given. A null text counts as empty."""
-    end = b"" if end_id is None else pack_ids([end_id])
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``, so that a worker holds the
+    tokens of few documents at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
-    @F.arrow_udf(T.BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in bpe_encoder(definition).encode(texts.to_pylist())], pa.binary())
 
-    return encode
+def encode_documents(docs: DataFrame, encode: Callable[[list[str | None]], list[bytes]]) -> DataFrame:
+    """(doc_id, ids) of ``docs`` (doc_id, text); ``encode`` gives each text's packed ids."""
+
+    def encoded(batches):
+        for batch in small_batches(batches):
+            ids = pa.array(encode(batch.column("text").to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicflow.checkpoints import scratch_path
-from topicflow.llm.chunks import bpe_encoder, pack_ids
+from topicflow.llm.chunks import bpe_encoder, pack_ids, small_batches
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 ROW_GROUP_BYTES = 64 << 20
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
         from pyspark import TaskContext
 
         file_no, start, end = TaskContext.get().partitionId(), 0, pack_ids([end_id])
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [i + end for i in bpe_encoder(definition).encode(batch.column("text").to_pylist())]
             counts = np.array([len(i) // 4 for i in ids], np.int64)
             ends = np.cumsum(counts)
@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
                 [batch.column("doc_id"), pa.array(np.full(len(ids), file_no, np.int32)),
                  pa.array(start + ends - counts), pa.array(counts.astype(np.int32)), tokens],
                 ["doc_id", "file_no", "start_in_file", "n_tokens", "tokens"])
-            start += int(ends[-1]) if len(ends) else 0
+            start += int(ends[-1])
 
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
@@ -95,6 +95,7 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     definition = read_text(tokenizer_path("byte_bpe_50k.json"))
     write_token_files(read_table(spark, tables_dir, "documents"), path, definition)
     files = read_token_files(spark, path)
-    return (files.join(file_starts(files), "file_no")
+    digests = files.select("doc_id", "file_no", "start_in_file", "n_tokens", tokens_crc32("tokens").alias("ids_crc32"))
+    return (digests.join(file_starts(files), "file_no")
             .select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"),
-                    F.col("n_tokens").cast("long").alias("n_tokens"), tokens_crc32("tokens").alias("ids_crc32")))
+                    F.col("n_tokens").cast("long").alias("n_tokens"), "ids_crc32"))
