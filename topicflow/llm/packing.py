@@ -28,6 +28,7 @@ from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 WINDOW = 1024
 SOLVER_STEPS = 300
+PIECES_AT_ONCE = 2000
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
                 "`offset` long, ids binary")
@@ -154,15 +155,19 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, window: in
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lengths = batch.column("n_tokens").to_numpy()
+            lengths, ids = batch.column("n_tokens").to_numpy(), batch.column("ids")
             pieces = pack_block(lengths, plan)
             doc, start, length, sequence, offset = pieces.T
-            ids = batch.column("ids").to_pylist()
-            cut = [memoryview(ids[d])[4 * a:4 * (a + n)] for d, a, n in zip(doc.tolist(), start.tolist(), length.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(lengths[doc]),
-                 pa.array(sequences + sequence), pa.array(offset), pa.array(cut, pa.binary())],
-                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            begins = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:][doc] + 4 * start
+            data = memoryview(ids.buffers()[2])
+            for i in range(0, len(doc), PIECES_AT_ONCE):
+                part = slice(i, i + PIECES_AT_ONCE)
+                cut = [data[a:a + 4 * n] for a, n in zip(begins[part].tolist(), length[part].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(doc[part])), pa.array(start[part]), pa.array(length[part]),
+                     pa.array(lengths[doc[part]]), pa.array(sequences + sequence[part]), pa.array(offset[part]),
+                     pa.array(cut, pa.binary())],
+                    ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequences += int(sequence.max()) + 1
 
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(pack, PIECE_SCHEMA)
