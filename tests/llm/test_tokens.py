@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from topicflow.checkpoints import scratch_path
-from topicflow.llm.byte_bpe import SPLIT_PATTERN, byte_bpe, decode_with, read_ranks
-from topicflow.llm.chunks import BpeEncoder, encode_documents
+from topicflow.llm.byte_bpe import SPLIT_PATTERN, decode_with, encode_and_decode, read_ranks
+from topicflow.llm.chunks import BpeEncoder
 from topicflow.llm.packing import PackingPlan, pack_block, pack_documents
 from topicflow.llm.tables import read_text, tokenizer_path
 from topicflow.llm.token_counts import count_tokens, whole_tokens
@@ -66,11 +66,11 @@ def test_sentencepiece_model_encodes_like_tiktoken_and_decodes_back(spark, docum
     ranks = read_text(tokenizer_path("byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, special_tokens={},
                                 mergeable_ranks={t: i for i, t in enumerate(read_ranks(ranks))})
-    rows = (encode_documents(documents(odd_texts), lambda texts: byte_bpe(ranks).encode(texts))
-            .withColumn("decoded", decode_with(ranks)("ids")).orderBy("doc_id").collect())
+    rows = (encode_and_decode(documents(odd_texts), ranks)
+            .withColumn("again", decode_with(ranks)("ids")).orderBy("doc_id").collect())
     for row, text in zip(rows, odd_texts, strict=True):
         assert row["ids"] == packed(library.encode_ordinary(text or ""))
-        assert row["decoded"] == (text or "").encode()
+        assert row["decoded"] == row["again"] == (text or "").encode()
 
 
 def test_token_counts_equal_the_library(spark, documents, odd_texts, definition, library_ids):

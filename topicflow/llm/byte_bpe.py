@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from topicflow.llm.chunks import BYTE_ALPHABET, ChunkMemory, byte_characters, encode_documents, pack_ids, split_word
+from topicflow.llm.chunks import BYTE_ALPHABET, ChunkMemory, byte_characters, pack_ids, small_batches, split_word
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,11 +106,24 @@ def decode_with(ranks: str) -> Callable[[Column], Column]:
     return decode
 
 
+def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
+    """(doc_id, ids, decoded) of ``docs`` (doc_id, text): packed ids, and the bytes that
+    they decode to."""
+
+    def round_trip(batches):
+        tokenizer = byte_bpe(ranks)
+        for batch in small_batches(batches):
+            ids = tokenizer.encode(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.binary())],
+                ["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(round_trip, "doc_id long, ids binary, decoded binary")
+
+
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode its ids again, and return digests of both."""
     ranks = read_text(tokenizer_path("byte_bpe_50k.tiktoken"))
-    docs = read_table(spark, tables_dir, "documents")
-    encoded = encode_documents(docs, lambda texts: byte_bpe(ranks).encode(texts))
-    return encoded.select("doc_id", F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decode_with(ranks)("ids"), 256).alias("decoded_sha256"))
+    return encode_and_decode(read_table(spark, tables_dir, "documents"), ranks).select(
+        "doc_id", F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -151,6 +151,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, window: in
     def pack(batches):
         from pyspark import TaskContext
 
+        bpe_encoder.cache_clear()  # all texts are encoded, so what this worker remembers of them can go
         sequences = TaskContext.get().partitionId() << 40
         for batch in batches:
             if not batch.num_rows:
