@@ -35,14 +35,17 @@ OTHER_TITLES = "Dr|Prof"
 
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
+    "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d|@)",
     "card": r"(?<![\w.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)",
     "secret": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)"
-              r"|(?<=(?:password|passwd|secret|token|api_key)=)[^\s\"',;]{6,128}",
+              r"|(?<==)(?<=(?:password|passwd|secret|token|api_key)=)[^\s\"',;]{6,128}",
     "name": rf"(?<!\w)(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? \p{{Lu}}[\p{{L}}'-]{{1,30}}+(?: \p{{Lu}}[\p{{L}}'-]{{1,30}}+){{0,2}}",
 }
-ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# All but addresses of machines start where a word does; trying them only there makes a search
+# several times faster.
+AT_WORD_STARTS = "|".join(f"(?:{p})" for kind, p in PATTERNS.items() if kind != "ip")
+ANY_ENTITY = rf"{PATTERNS['ip']}|(?<!\w)(?=[\wГΚ.%+(-]|(?<==)\S)(?:{AT_WORD_STARTS})"
 
 # Letters that may stand for each other: a surrogate keeps vowels, consonants and script.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåéèêëíìîïóòôöõúùûü", "çñšžčćł",
@@ -73,9 +76,9 @@ def _canonical(kind: Column, value: Column) -> Column:
         kind == "secret", value).otherwise(F.lower(value))
 
 
-def _draw(kind: Column, value: Column, key: str, draw: int) -> Column:
+def _draw(kind: Column, value: Column, key: str, draw: Column) -> Column:
     """Surrogate of a canonical value, of the same length; another one for each ``draw``."""
-    seed = F.concat_ws("|", F.lit(key), kind, F.lit(draw), value)
+    seed = F.concat_ws("|", F.lit(key), kind, draw, value)
     digits = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("|")), 256))
     number = lambda i: F.conv(F.substring(digits, i * 5 % 123 + 1, F.lit(5)), 16, 10).cast("int")
 
@@ -118,8 +121,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     entities = open_ones = materialize(entities)
     taken = entities.select("kind", F.col("value").alias("surrogate"))
     assigned = []
+    surrogate = _draw(F.col("kind"), F.col("value"), key, F.col("draw"))
     for draw in range(DRAWS):
-        drawn = open_ones.withColumn("surrogate", _draw(F.col("kind"), F.col("value"), key, draw))
+        drawn = open_ones.withColumn("draw", F.lit(draw)).withColumn("surrogate", surrogate)
         first = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).join(taken, ["kind", "surrogate"], "left_anti")
         first = materialize(first.select("kind", "value", "surrogate"))
         assigned.append(first)
@@ -128,8 +132,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             break
         taken = taken.unionByName(first.select("kind", "surrogate"))
     else:
-        longer = F.concat(_draw(F.col("kind"), F.col("value"), key, DRAWS), F.substring(F.sha2(F.concat_ws("|", F.lit(key), "value"), 256), 1, 24))
-        assigned.append(open_ones.withColumn("surrogate", longer))
+        longer = F.concat(surrogate, F.substring(F.sha2(F.concat_ws("|", F.lit(key), "value"), 256), 1, 24))
+        assigned.append(open_ones.withColumn("draw", F.lit(DRAWS)).withColumn("surrogate", longer).drop("draw"))
     return reduce(DataFrame.unionByName, assigned)
 
 
