@@ -3,17 +3,20 @@
 Decoding follows a declared schema field by field, with the rules of a typed JSON
 binder:
 
-* the payload must be a JSON object, otherwise the record is *malformed*;
+* the payload must be one JSON object and nothing else, otherwise the record is *malformed*;
 * a missing field or a JSON ``null`` gives ``null``;
 * numbers may be sent as JSON strings (``"12.5"``) when ``quoted_numbers`` is on;
-* a value that cannot be read as the declared type is a *bad type*;
+* a value that cannot be read as the declared type is a *bad type*, and so is a number,
+  flag, list or object where text is declared, or text where a flag is;
 * fields not in the schema are dropped.
 
 The payload is parsed once per record with ``from_json`` against the declared field
 names, every field read as text (a JSON string gives its contents, any other value
-its JSON text), plus a corrupt-record column that flags text that is not a JSON
-object.  Each text is then checked and cast to the declared type with built-in
-expressions, so decoding stays in the JVM and in generated code.
+its JSON text), plus a corrupt-record column.  For that the payload is wrapped in an
+object with a last field of its own, which is only reached if the payload is complete
+and no other text follows it.  Each text is then checked and cast to the declared type with built-in
+expressions, so decoding stays in the JVM and in generated code.  Text that might have
+been another kind of value is looked up once more with its kind; few records need that.
 """
 
 from __future__ import annotations
@@ -26,19 +29,21 @@ from pyspark.sql import types as T
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
-_OBJECT_START = r"^\s*\{"
+_NOT_TEXT_STARTS = tuple("-0123456789[{")
 
 PARSED_COL = "__payload_parsed"
 _CORRUPT = "__corrupt"
+_VALUE, _END = "value", "end"
 
 
 def text_schema(schema: T.StructType) -> T.StructType:
-    """The declared schema with every leaf read as text, plus the corrupt-record column."""
+    """Schema of a wrapped payload: the declared fields with every leaf read as text, the
+    last field and the corrupt-record column."""
     def as_text(dtype: T.DataType) -> T.DataType:
         if isinstance(dtype, T.StructType):
             return T.StructType([T.StructField(f.name, as_text(f.dataType)) for f in dtype.fields])
         return T.StringType()
-    return T.StructType([*[T.StructField(f.name, as_text(f.dataType)) for f in schema.fields],
+    return T.StructType([T.StructField(_VALUE, as_text(schema)), T.StructField(_END, T.BooleanType()),
                          T.StructField(_CORRUPT, T.StringType())])
 
 
@@ -50,15 +55,16 @@ def with_parsed_payload(df: DataFrame, schema: T.StructType, payload: str = "pay
     an aggregation (such as the removal of copies) so that filters on decoded fields
     are not pushed under it and inlined.
     """
-    parsed = F.from_json(F.col(payload), text_schema(schema),
-                         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    wrapped = F.concat(F.lit(f'{{"{_VALUE}":'), F.col(payload), F.lit(f',"{_END}":true}}'))
+    parsed = F.from_json(wrapped, text_schema(schema), {
+        "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     return df.withColumn(name, parsed)
 
 
 def is_object(payload: Column, parsed: Column) -> Column:
     """True when the payload is a JSON object (null payloads are not)."""
     return (payload.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-            & F.regexp_like(payload, F.lit(_OBJECT_START)))
+            & parsed[_VALUE].isNotNull() & parsed[_END].isNotNull())
 
 
 @dataclass(frozen=True)
@@ -85,6 +91,19 @@ def decode_text(text: Column, dtype: T.DataType, quoted_numbers: bool = True) ->
     return DecodedField(value=value, bad_type=text.isNotNull() & value.isNull())
 
 
+def wrong_kind(payload: Column, name: str, text: Column, dtype: T.DataType) -> Column:
+    """True when the payload has another kind of value where text is declared, or text
+    where a flag is; ``text`` is the field as read."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant"))
+    if isinstance(dtype, T.StringType):
+        doubtful = text.isin("true", "false") | F.substring(text, 1, 1).isin(*_NOT_TEXT_STARTS)
+        return F.coalesce(F.when(doubtful, kind != "STRING"), F.lit(False))
+    if isinstance(dtype, T.BooleanType):
+        doubtful = payload.rlike(rf'"{name}"\s*:\s*"')
+        return F.coalesce(F.when(doubtful, kind == "STRING"), F.lit(False))
+    return F.lit(False)
+
+
 @dataclass(frozen=True)
 class Decoded:
     """Result of decoding a payload against a schema."""
@@ -104,15 +123,17 @@ def decode_parsed(schema: T.StructType, payload: str = "payload", parsed: str =
     for field in schema.fields:
         if isinstance(field.dataType, T.StructType):
             continue
-        decoded = decode_text(p[field.name], field.dataType, quoted_numbers)
-        fields[field.name] = F.when(obj, decoded.value)
-        bad = bad | decoded.bad_type
+        text = p[_VALUE][field.name]
+        decoded = decode_text(text, field.dataType, quoted_numbers)
+        wrong = wrong_kind(F.col(payload), field.name, text, field.dataType)
+        fields[field.name] = F.when(obj & ~wrong, decoded.value)
+        bad = bad | decoded.bad_type | wrong
     return Decoded(fields=fields, is_object=obj, any_bad_type=obj & bad)
 
 
 def parsed_text(path: str, parsed: str = PARSED_COL) -> Column:
     """A (possibly nested, dotted) field of the parsed payload as text."""
-    col = F.col(parsed)
+    col = F.col(parsed)[_VALUE]
     for part in path.split("."):
         col = col[part]
     return col

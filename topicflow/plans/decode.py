@@ -149,7 +149,7 @@ def decode_tweets(topic: DataFrame, drop_copies: bool = True) -> DataFrame:
     recs = with_parsed_payload(topic, schemas.TWEET_WIRE)
     if drop_copies:
         recs = distinct_records(recs)
-    d = decode_parsed(schemas.TWEET_WIRE)
+    d = decode_parsed(schemas.TWEET)
     reason = (F.when(~d.is_object, F.lit("malformed"))
               .when(d.any_bad_type, F.lit("bad_type")))
     out = recs.select("seq", "rec_ts", "payload", PARSED_COL, reason.alias("reject_reason"),
@@ -450,7 +450,7 @@ def decode_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         return read_topic(spark, tables_dir, name)
 
     obj = is_object(F.col("payload"), F.col(PARSED_COL))
-    tweets = decode_parsed(schemas.TWEET_WIRE)
+    tweets = decode_parsed(schemas.TWEET)
     scores = decode_parsed(schemas.SCORE_EVENT)
     turbines = decode_parsed(schemas.TURBINE_STATE)
     score_missing = (scores.fields["score"].isNull() | scores.fields["product_id"].isNull()

@@ -30,10 +30,10 @@ TWEET = T.StructType([
     T.StructField("Retweet", T.BooleanType()),
 ])
 
-# The tweet as sent: the five fields plus the author's id, used to count users.
+# The tweet as sent: the five fields plus the author, kept as JSON text of any shape.
 TWEET_WIRE = T.StructType([
     *TWEET.fields,
-    T.StructField("User", T.StructType([T.StructField("Id", T.StringType())])),
+    T.StructField("User", T.StringType()),
 ])
 
 SCORE_EVENT = T.StructType([
