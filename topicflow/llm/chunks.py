@@ -10,13 +10,15 @@ chunk once and remembers its ids; a text's ids are then one join of remembered b
 from __future__ import annotations
 
 import functools
+import os
 import re
 import sys
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -30,6 +32,7 @@ WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-@[-`{-~].*)?)", re.DOTALL)
 REMEMBERED_CHUNKS = 450_000
 REMEMBERED_CHARS = 48
 CHARS_AT_ONCE = 4_000_000
+PIECES_AT_ONCE = 10_000
 ROWS_AT_ONCE = 1000
 
 
@@ -110,6 +113,7 @@ class BpeEncoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread keeps memory
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -120,8 +124,11 @@ class BpeEncoder:
         self.memory = ChunkMemory(self._encode_chunks)
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of independent pieces of text by the whole tokenizer."""
-        return [pack_ids(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        """Ids of independent pieces of text by the whole tokenizer. The library's results
+        are large, so few pieces are encoded at a time."""
+        parts = (pieces[i:i + PIECES_AT_ONCE] for i in range(0, len(pieces), PIECES_AT_ONCE))
+        return [pack_ids(e.ids) for part in parts
+                for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """A word goes straight to the merges; what is no plain word to the whole tokenizer."""
@@ -142,6 +149,19 @@ def bpe_encoder(definition: str) -> BpeEncoder:
     return BpeEncoder(definition)
 
 
+@contextmanager
+def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside hand texts to Python in batches of at most ``ROWS_AT_ONCE`` rows,
+    so that neither side holds many long texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     """The same rows in batches of at most ``ROWS_AT_ONCE``, so that a worker holds the
     tokens of few documents at a time."""

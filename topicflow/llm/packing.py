@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.checkpoints import materialize
-from topicflow.llm.chunks import bpe_encoder, encode_documents, pack_ids
+from topicflow.llm.chunks import bpe_encoder, encode_documents, few_rows_at_once, pack_ids
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 WINDOW = 1024
@@ -144,7 +144,8 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, window: in
     """
     end = pack_ids([end_id])
     encoded = encode_documents(docs, lambda texts: [ids + end for ids in bpe_encoder(definition).encode(texts)])
-    encoded = materialize(encoded.withColumn("n_tokens", F.expr("cast(length(ids) div 4 as long)")), compression="zstd")
+    with few_rows_at_once(docs.sparkSession):
+        encoded = materialize(encoded.withColumn("n_tokens", F.expr("cast(length(ids) div 4 as long)")), compression="zstd")
     histogram = encoded.groupBy((F.col("n_tokens") % window).cast("int").alias("rest")).count().collect()
     plan = PackingPlan({row["rest"]: row["count"] for row in histogram}, window)
 
