@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from topicflow import schemas
 from topicflow.functions.json import to_json_omit_nulls
 from topicflow.functions.time import parse_instant, time_bucket, utc_date, whole_days_between
+from topicflow.operators.keyed import Step, process_keyed
 from topicflow.operators.scan import ScanAgg, running_scan
 from topicflow.plans.decode import decode_turbine_states
 from topicflow.sources.topics import read_topic
@@ -171,14 +172,15 @@ def twin_updates(events: DataFrame) -> DataFrame:
             .drop("__state", "prev_desired"))
 
 
-def current_twins(events: DataFrame) -> DataFrame:
-    """Twin per device after all events: the last state of each slot (``max_by``)."""
+def current_twins(events: DataFrame, *more: Column) -> DataFrame:
+    """Twin per device after all events: the last state of each slot (``max_by``), and
+    ``more`` aggregates of the device's events."""
     applied = events.filter(typed(events))
     order_key = F.struct(*[F.col(c) for c in ORDER])
     state = _state()
     return applied.groupBy("key").agg(
         F.max_by(state, F.when(F.col("type") == "DESIRED", order_key)).alias("desired"),
-        F.max_by(state, F.when(F.col("type") == "REPORTED", order_key)).alias("reported"))
+        F.max_by(state, F.when(F.col("type") == "REPORTED", order_key)).alias("reported"), *more)
 
 
 def with_age(twins: DataFrame, as_of: str) -> DataFrame:
@@ -292,3 +294,24 @@ def untyped_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State events the twin skips: no allowed type, or no key."""
     events = _events(spark, tables_dir)
     return events.filter(~typed(events)).select("source", "seq", "sub_seq", "key", "raw_type")
+
+
+RUN_SCHEMA = "key string, start_seq long, end_seq long, reports long, max_wind double"
+
+
+def follow_run(run: dict | None, report: dict) -> tuple[dict | None, list[dict]]:
+    """Step of a device's run: from its first 'ON' to the next 'OFF'."""
+    if report["power"] == "ON":
+        run = run or {"key": report["key"], "start_seq": report["seq"], "reports": 0, "max_wind": report["wind_speed_mph"]}
+        return run | {"reports": run["reports"] + 1, "max_wind": max(run["max_wind"], report["wind_speed_mph"])}, []
+    if report["power"] == "OFF" and run:
+        return None, [run | {"end_seq": report["seq"]}]
+    return run, []
+
+
+def turbine_runs(spark: SparkSession, tables_dir: str, step: Step = follow_run, schema: str = RUN_SCHEMA) -> DataFrame:
+    """What a stateful function makes of each device's reports in arrival order; by default
+    its runs, with their number of reports and highest wind."""
+    reported = decode_turbine_states(read_topic(spark, tables_dir, "turbine_reported"), "reported")
+    usable = reported.filter(~F.col("rejected") & F.col("key").isNotNull())
+    return process_keyed(usable, "key", ["rec_ts", "seq"], step, schema)
