@@ -29,7 +29,7 @@ CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # A plain word and the signs behind it: the split patterns always end a match between them.
 WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-@[-`{-~].*)?)", re.DOTALL)
 
-REMEMBERED_CHUNKS = 450_000
+REMEMBERED_CHUNKS = 300_000
 REMEMBERED_CHARS = 48
 CHARS_AT_ONCE = 4_000_000
 PIECES_AT_ONCE = 10_000
