@@ -37,9 +37,9 @@ def test_exact_duplicates(spark, documents, odd_texts, owners):
 
 
 def test_exact_duplicates_of_rows_without_id_and_of_no_rows(spark):
-    rows = spark.createDataFrame([(None, "a b"), (3, "a  b"), (None, "c"), (3, "a b")], "doc_id long, text string")
+    rows = spark.createDataFrame([(None, "a b"), (3, "a  b"), (None, "c"), (3, "a b"), (None, "c")], "doc_id long, text string")
     found = sorted((str(r["doc_id"]), r["kept"], r["group_size"]) for r in exact_duplicates(rows).collect())
-    assert found == [("3", True, 3), ("3", True, 3), ("None", False, 3), ("None", True, 1)]
+    assert found == [("3", False, 3), ("3", True, 3), ("None", False, 2), ("None", False, 3), ("None", True, 2)]
     assert exact_duplicates(rows.filter("false")).count() == 0
 
 

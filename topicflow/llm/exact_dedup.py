@@ -9,8 +9,9 @@ bitmap over its list. Only the texts so marked are then shuffled and compared by
 A text that very many rows share costs one code per partition, and partial aggregation
 sends it once per partition when bytes are compared.
 
-Defined cases: a null text equals an empty one; rows that repeat an id and its text are
-kept or dropped together; a row without id is dropped if its text has a row with one.
+Defined cases: a null text equals an empty one; of rows that repeat an id and its text only
+one is kept, as of equal texts without id; a row without id is dropped if its text has a row
+with one.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from topicflow.llm.tables import read_table
 
 FINGERPRINT_BITS = 48
 
-SENT_SCHEMA = "doc_id long, text_sha256 string, sender int, owner int, slot int, repeated boolean, codes binary"
+SENT_SCHEMA = "doc_id long, text_sha256 string, row long, sender int, owner int, slot int, repeated boolean, codes binary"
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -54,7 +55,7 @@ def golomb_decode(codes: bytes) -> np.ndarray:
 
 
 def _send_fingerprints(owners: int):
-    """Partition function: rows (doc_id, text_sha256, fingerprint) with their place in the
+    """Partition function: rows (doc_id, text_sha256, row, fingerprint) with their place in the
     sorted list of their owner, followed by the coded lists themselves."""
     owned = -(-(1 << FINGERPRINT_BITS) // owners)
 
@@ -70,9 +71,9 @@ def _send_fingerprints(owners: int):
         value_owner = values // owned
         begins = np.searchsorted(value_owner, np.arange(owners + 1))
         slots = np.arange(len(values)) - begins[value_owner]
-        ids = rows.select(["doc_id", "text_sha256"]).combine_chunks()
+        ids = rows.select(["doc_id", "text_sha256", "row"]).combine_chunks()
         sent = pa.table({
-            "doc_id": ids["doc_id"], "text_sha256": ids["text_sha256"],
+            "doc_id": ids["doc_id"], "text_sha256": ids["text_sha256"], "row": ids["row"],
             "sender": pa.array(np.full(len(rows), sender, np.int32)),
             "owner": pa.array(value_owner[row_value].astype(np.int32)),
             "slot": pa.array(slots[row_value].astype(np.int32)),
@@ -81,7 +82,7 @@ def _send_fingerprints(owners: int):
         yield from sent.to_batches()
         used = np.unique(value_owner)
         codes = [golomb_encode(values[begins[o]:begins[o + 1]] - o * owned) for o in used]
-        nothing = [pa.nulls(len(used), sent.schema.field(name).type) for name in ("doc_id", "text_sha256")]
+        nothing = [pa.nulls(len(used), sent.schema.field(name).type) for name in ("doc_id", "text_sha256", "row")]
         yield pa.RecordBatch.from_arrays(
             [*nothing, pa.array(np.full(len(used), sender, np.int32)), pa.array(used.astype(np.int32)),
              pa.nulls(len(used), pa.int32()), pa.nulls(len(used), pa.bool_()), pa.array(codes, pa.binary())],
@@ -100,18 +101,22 @@ def _mark_duplicates(lists: pa.Table) -> pa.Table:
                      "shared": pa.array([np.packbits(s).tobytes() for s in shared], pa.binary())})
 
 
-def exact_duplicates(docs: DataFrame, owners: int | None = None) -> DataFrame:
+def exact_duplicates(docs: DataFrame, owners: int | None = None, row_key: str | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept and
     text_sha256. Texts are equal if they are once each run of ASCII white space is one
-    space; of equal texts, the row with the smallest doc_id is kept.
+    space; of equal texts, one row with the smallest doc_id is kept.
+
+    ``row_key`` names a column of integers that differ from row to row. It decides between
+    rows of equal doc_id and is returned too, since an id alone may not tell which row stays.
 
     ``owners`` is the number of fingerprint ranges, by default the number of shuffle
     partitions; an owner holds its share of all fingerprints, eight bytes each, in memory.
     """
     owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ").alias("text"))
-    digests = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"),
+                        F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ").alias("text"),
+                        (F.col(row_key).cast("long") if row_key else F.monotonically_increasing_id()).alias("row"))
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), "row",
                            F.shiftrightunsigned(F.xxhash64("text"), 64 - FINGERPRINT_BITS).alias("fingerprint"))
     sent = materialize(digests.mapInArrow(_send_fingerprints(owners), SENT_SCHEMA))
 
@@ -124,11 +129,14 @@ def exact_duplicates(docs: DataFrame, owners: int | None = None) -> DataFrame:
     suspected = texts.join(suspects.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(suspects["doc_id"]), "left_semi")
     equal = (suspected.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
              .filter("group_size > 1").select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    return (rows.select("doc_id", "text_sha256").join(equal, "text_sha256", "left")
-            .select("doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "text_sha256")
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
-            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    first = rows.groupBy("text_sha256").agg(F.min(place)["row"].alias("keep_row"))
+    alone = F.col("group_size").isNull()
+    return (rows.select("doc_id", "text_sha256", "row").join(equal.join(first, "text_sha256"), "text_sha256", "left")
+            .select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                    (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256",
+                    *([F.col("row").alias(row_key)] if row_key else [])))
 
 
 def document_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
