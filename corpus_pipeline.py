@@ -3,6 +3,9 @@
 Each stage takes the documents that its predecessor kept and returns a DataFrame, which is
 written as Parquet before the next stage reads it. ``run`` applies all stages to the table
 ``documents`` of a folder; the result is the packed training sequences.
+
+Ids may be missing or repeated, so the stages tell documents apart by a key of their own,
+``row_key``, which each row gets once, when the first stage is written.
 """
 
 from __future__ import annotations
@@ -18,20 +21,28 @@ from topicflow.llm.simhash import near_duplicates
 from topicflow.llm.surrogates import replace_entities, surrogate_key
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
+ROW_KEY = "row_key"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    return documents_with_quality(docs, read_table(spark, sf_dir, "labels")).filter("keep").select("doc.*")
+    good = documents_with_quality(docs, read_table(spark, sf_dir, "labels")).filter("keep").select("doc.*")
+    return good.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest id."""
-    return _without(docs, exact_duplicates(docs).filter("not kept"))
+    docs = _with_row_keys(docs)
+    return _without(docs, exact_duplicates(docs, row_key=ROW_KEY).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest id."""
-    return _without(docs, near_duplicates(docs).filter("doc_id is null or doc_id <> component_id"))
+    docs = _with_row_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW_KEY)
+    found = near_duplicates(docs.select(place.alias("doc_id"), "text"))
+    own, first = F.col(f"doc_id.{ROW_KEY}"), F.col(f"component_id.{ROW_KEY}")
+    return _without(docs, found.filter(own != first).select(own.alias(ROW_KEY)))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +56,14 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return piece_index(pack_documents(docs, read_text(tokenizer_path("byte_bpe_50k.json"))))
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with row keys; new ones are written at once, so that every reader sees the same."""
+    return docs if ROW_KEY in docs.columns else materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the dropped ids; a dropped null stands for rows without id."""
-    gone = dropped.select(F.col("doc_id").alias("gone")).hint("shuffle_hash")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    """``docs`` without the rows whose keys are in ``dropped``."""
+    return docs.join(dropped.select(ROW_KEY).hint("shuffle_hash"), ROW_KEY, "left_anti").select(docs.columns)
 
 
 STAGES = [
