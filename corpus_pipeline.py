@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from topicflow.checkpoints import materialize
 from topicflow.llm.exact_dedup import exact_duplicates
-from topicflow.llm.packing import pack_documents, piece_index
+from topicflow.llm.packing import pack_documents
 from topicflow.llm.quality import documents_with_quality
 from topicflow.llm.simhash import near_duplicates
 from topicflow.llm.surrogates import replace_entities, surrogate_key
@@ -52,8 +52,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in their training sequences."""
-    return piece_index(pack_documents(docs, read_text(tokenizer_path("byte_bpe_50k.json"))))
+    """The pieces of all documents in their training sequences, with their token ids and a
+    checksum of these."""
+    pieces = pack_documents(docs, read_text(tokenizer_path("byte_bpe_50k.json")))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _with_row_keys(docs: DataFrame) -> DataFrame:
