@@ -107,3 +107,16 @@ def test_repeated_lines(spark, documents, odd_texts):
         assert "".join((text or "")[s["start"]:s["start"] + s["length"]] for s in row["kept"]) == (row["text"] or "")
     assert remove_repeated_lines(documents(odd_texts)).count() == len(odd_texts)
     assert remove_repeated_lines(documents(["a"]).filter("false")).count() == 0
+
+
+def without_repeats(spark, rows):
+    """Texts left of (doc_id, text) rows, in sorted order."""
+    return sorted(r["text"] for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_repeated_lines_are_cut_by_row(spark, doc_id):
+    shared = "this line of text stands in several documents"
+    rows = [(1, shared), (doc_id, f"{shared}\nonly the second text has this line"), (doc_id, f"{PROSE}\nonly the third text has this line"),
+            (doc_id, "a text that was delivered twice"), (doc_id, "a text that was delivered twice")]
+    assert without_repeats(spark, rows) == sorted([shared, "only the second text has this line", rows[2][1], rows[3][1], ""])
