@@ -120,3 +120,10 @@ def test_repeated_lines_are_cut_by_row(spark, doc_id):
     rows = [(1, shared), (doc_id, f"{shared}\nonly the second text has this line"), (doc_id, f"{PROSE}\nonly the third text has this line"),
             (doc_id, "a text that was delivered twice"), (doc_id, "a text that was delivered twice")]
     assert without_repeats(spark, rows) == sorted([shared, "only the second text has this line", rows[2][1], rows[3][1], ""])
+
+
+def test_repeated_sentences_are_cut_out_of_edited_lines(spark):
+    first = f"{PROSE}. Then all of them went home again. Yes."
+    second = f"Here is something new to read. {PROSE}. Then all of us went home again.\nThe last line is new too."
+    left = "Here is something new to read. Then all of us went home again.\nThe last line is new too."
+    assert without_repeats(spark, [(1, first), (2, second)]) == sorted([first, left])

@@ -1,10 +1,11 @@
-"""Repeated text: of equal lines anywhere in the corpus, only the earliest stays.
+"""Repeated text: of equal lines or sentences anywhere in the corpus, only the earliest stays.
 
-Lines are normalised (case and white space)
+Lines, and the sentences of lines that have several, are normalised (case and white space)
 and stand for themselves as 128-bit digests. Digests are grouped over all documents; the
 occurrence that comes first by document id, row and place in the text is kept, every other
-one is cut out of its text. What stays, and what was cut, keeps its
-place in the original text. Lines of fewer than ``min_words`` words always
+one is cut out of its text. So a passage copied into another line, or with a word changed
+here and there, goes but for the changed sentences. What stays, and what was cut, keeps its
+place in the original text. Lines and sentences of fewer than ``min_words`` words always
 stay, because such short ones repeat by chance.
 
 Only digests are shuffled to find repeats, and places in texts only for those that repeat; a
@@ -17,6 +18,7 @@ are documents of their own, and rows without id come after all others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -32,6 +34,8 @@ from topicflow.llm.tables import read_table
 
 MIN_WORDS = 5
 
+SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*[ \t]+|[。！？][”’」』）]*""")
+
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType())]))
 CUT = T.StructType([T.StructField("text", T.StringType()), T.StructField("kept", SPANS), T.StructField("removed", SPANS)])
 
@@ -75,11 +79,20 @@ def _lines(text: str) -> list[str]:
     return [line + "\n" for line in lines[:-1]] + lines[-1:]
 
 
+def _sentences(line: str) -> list[str]:
+    """The sentences of a line, without its line feed; none if it is a single one."""
+    line = line.removesuffix("\n")
+    ends = [match.end() for match in SENTENCE_END.finditer(line)]
+    if not ends or ends == [len(line)]:
+        return []
+    return [line[a:b] for a, b in zip([0, *ends], [*ends, len(line)]) if a < b]
+
+
 def _units(text: str) -> Iterator[tuple[int, str, list[str]]]:
     """Each line with its number and its sentences, whose numbers follow that of the line."""
     number = 0
     for line in _lines(text):
-        sentences = []
+        sentences = _sentences(line)
         yield number, line, sentences
         number += 1 + len(sentences)
 
