@@ -127,3 +127,8 @@ def test_repeated_sentences_are_cut_out_of_edited_lines(spark):
     second = f"Here is something new to read. {PROSE}. Then all of us went home again.\nThe last line is new too."
     left = "Here is something new to read. Then all of us went home again.\nThe last line is new too."
     assert without_repeats(spark, [(1, first), (2, second)]) == sorted([first, left])
+
+
+def test_repeated_lines_without_spaces_are_cut(spark):
+    shared = "春天来了河边的柳树都长出了新的叶子孩子们在草地上放风筝"
+    assert without_repeats(spark, [(1, f"{shared}\n一"), (2, f"{shared}\n二"), (3, "二")]) == sorted([f"{shared}\n一", "二", "二"])

@@ -6,7 +6,8 @@ occurrence that comes first by document id, row and place in the text is kept, e
 one is cut out of its text. So a passage copied into another line, or with a word changed
 here and there, goes but for the changed sentences. What stays, and what was cut, keeps its
 place in the original text. Lines and sentences of fewer than ``min_words`` words always
-stay, because such short ones repeat by chance.
+stay, because such short ones repeat by chance; those of at least ``min_letters`` letters do
+not count as short, since many scripts put no spaces between words.
 
 Only digests are shuffled to find repeats, and places in texts only for those that repeat; a
 line that very many documents share is reduced to one row per task first. Documents without
@@ -33,6 +34,7 @@ from topicflow.checkpoints import materialize
 from topicflow.llm.tables import read_table
 
 MIN_WORDS = 5
+MIN_LETTERS = 20
 
 SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*[ \t]+|[。！？][”’」』）]*""")
 
@@ -97,7 +99,7 @@ def _units(text: str) -> Iterator[tuple[int, str, list[str]]]:
         number += 1 + len(sentences)
 
 
-def _find_units(min_words: int):
+def _find_units(min_words: int, min_letters: int):
     """Partition function: rows (doc_id, file, row, text) to the digests of their units."""
 
     def find(batches):
@@ -107,7 +109,7 @@ def _find_units(min_words: int):
                 for number, line, sentences in _units(text or ""):
                     for i, unit in enumerate([line, *sentences]):
                         words = unit.lower().split()
-                        if len(words) >= min_words:
+                        if len(words) >= min_words or sum(map(str.isalnum, unit)) >= min_letters:
                             rows.append(row)
                             numbers.append(number + i)
                             digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
@@ -120,18 +122,18 @@ def _find_units(min_words: int):
     return find
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: int = MIN_LETTERS) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, text without repeated lines and sentences, kept and
     removed (start and length in the original text; one span if nothing was cut)."""
-    return _remove_from_files(materialize(docs.select("doc_id", "text")), min_words)
+    return _remove_from_files(materialize(docs.select("doc_id", "text")), min_words, min_letters)
 
 
-def _remove_from_files(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def _remove_from_files(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: int = MIN_LETTERS) -> DataFrame:
     """``remove_repeated_lines`` for a table as read from its files, where file and position
     tell rows apart however often they are read."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("_metadata.file_path").alias("file"),
                        F.col("_metadata.row_index").alias("row"), "text")
-    units = materialize(docs.mapInArrow(_find_units(min_words), UNIT_SCHEMA))
+    units = materialize(docs.mapInArrow(_find_units(min_words, min_letters), UNIT_SCHEMA))
     digest = ["digest", "digest2"]
     several = units.groupBy(digest).count().filter("count > 1").select(digest)
     repeats = materialize(units.join(several, digest))
