@@ -1,11 +1,11 @@
 """Personal data replaced by surrogates: keyed, of the same type, and distinct.
 
 E-mail addresses, phone and card numbers, IP addresses, secrets and names behind a title
-are found in the texts. Each entity gets a surrogate derived from a secret key and the
+are found in the texts, and so is every other mention of such a name in the same text. Each entity gets a surrogate derived from a secret key and the
 entity itself, so that the same person is the same surrogate everywhere, whatever the
 spelling of a number or the case of an address. A surrogate keeps length, case,
 punctuation and script; card numbers stay valid, octets stay below 256, a given name keeps
-the ending of its gender. Before any text is changed, all surrogates are checked against
+the ending of its gender, which most of its titles in the corpus decide. Before any text is changed, all surrogates are checked against
 each other and against all entities of the corpus; those that collide are drawn again.
 
 Everything runs as DataFrame expressions. Only texts that hold an entity are joined with
@@ -33,6 +33,10 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Г-жа|Κυρία"
 MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|Г-н|Κύριος"
 OTHER_TITLES = "Dr|Prof"
 
+# A possessive s is not part of a name.
+NAME_WORD = r"\p{Lu}(?=\p{L}|['-]\p{L}{2})\p{L}{0,30}+(?:['-]\p{L}{2,30}+){0,3}+"
+NAME_KINDS = ["given_f", "given_m", "given", "family", "mention"]
+
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+",
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d|@)",
@@ -40,7 +44,7 @@ PATTERNS = {
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)",
     "secret": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)"
               r"|(?<==)(?<=(?:password|passwd|secret|token|api_key)=)[^\s\"',;]{6,128}",
-    "name": rf"(?<!\w)(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? \p{{Lu}}[\p{{L}}'-]{{1,30}}+(?: \p{{Lu}}[\p{{L}}'-]{{1,30}}+){{0,2}}",
+    "name": rf"(?<!\w)(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? {NAME_WORD}(?: {NAME_WORD}){{0,2}}",
 }
 # All but addresses of machines start where a word does; trying them only there makes a search
 # several times faster.
@@ -56,18 +60,31 @@ ENDINGS = {"given_f": {"a": "a-zà-ÿ", "а": "а-я", "α": "α-ωά-ώ"}, "giv
 SEPARATORS = " ().-"
 
 
-def _entity_parts(match: Column) -> Column:
-    """The entities in a match, as (kind, value): a name has several, others are one."""
+def _pool(kind: Column) -> Column:
+    """What shares one set of surrogates: all parts of names do, others go by kind."""
+    return F.when(kind.isin(NAME_KINDS), F.lit("name")).otherwise(kind)
+
+
+def _names(matches: Column) -> Column:
+    """The words of all names behind a title, also in capitals; a longer one comes before its beginning."""
+    titled = F.filter(matches, lambda match: match.rlike(f"^(?:{PATTERNS['name']})$"))
+    words = F.flatten(F.transform(titled, lambda match: F.slice(F.split(match, " "), 2, 3)))
+    return F.sort_array(F.array_distinct(F.concat(words, F.transform(words, F.upper))), asc=False)
+
+
+def _entity_parts(match: Column, names: Column) -> Column:
+    """The entities in a match, as (kind, value): a name behind a title has several, others are one."""
     words = F.split(match, " ")
     title = F.regexp_replace(words[0], r"\.$", "")
     given = (F.when(title.rlike(f"^(?:{FEMALE_TITLES})$"), F.lit("given_f"))
              .when(title.rlike(f"^(?:{MALE_TITLES})$"), F.lit("given_m")).otherwise(F.lit("given")))
     part = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
-    names = F.transform(words, lambda word, i: part(
+    titled = F.transform(words, lambda word, i: part(
         F.when(i == 0, F.lit("title")).when(i == F.size(words) - 1, F.lit("family")).otherwise(given), word))
     kind = reduce(lambda rest, k: F.when(match.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest),
                   ["phone", "card", "ip", "email"], F.lit("secret"))
-    return F.when(match.rlike(f"^(?:{PATTERNS['name']})$"), names).otherwise(F.array(part(kind, match)))
+    return F.when(match.rlike(f"^(?:{PATTERNS['name']})$"), titled).otherwise(
+        F.array(part(F.when(F.array_contains(names, match), F.lit("mention")).otherwise(kind), match)))
 
 
 def _canonical(kind: Column, value: Column) -> Column:
@@ -78,7 +95,7 @@ def _canonical(kind: Column, value: Column) -> Column:
 
 def _draw(kind: Column, value: Column, key: str, draw: Column) -> Column:
     """Surrogate of a canonical value, of the same length; another one for each ``draw``."""
-    seed = F.concat_ws("|", F.lit(key), kind, draw, value)
+    seed = F.concat_ws("|", F.lit(key), _pool(kind), draw, value)
     digits = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("|")), 256))
     number = lambda i: F.conv(F.substring(digits, i * 5 % 123 + 1, F.lit(5)), 16, 10).cast("int")
 
@@ -115,28 +132,39 @@ def _draw(kind: Column, value: Column, key: str, draw: Column) -> Column:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate) for distinct canonical entities (kind, value).
 
-    No two entities of a kind share a surrogate, and no surrogate is an entity of the
-    corpus. Of those that collide one keeps its surrogate and the others draw again.
+    No two entities of a kind share a surrogate, nor do two parts of names, and no surrogate
+    is an entity of the corpus. Of those that collide one keeps its surrogate and the others draw again.
     """
     entities = open_ones = materialize(entities)
-    taken = entities.select("kind", F.col("value").alias("surrogate"))
+    pool = _pool(F.col("kind")).alias("pool")
+    taken = entities.select(pool, F.col("value").alias("surrogate"))
     assigned = []
     surrogate = _draw(F.col("kind"), F.col("value"), key, F.col("draw"))
     for draw in range(DRAWS):
         drawn = open_ones.withColumn("draw", F.lit(draw)).withColumn("surrogate", surrogate)
-        first = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).join(taken, ["kind", "surrogate"], "left_anti")
-        first = materialize(first.select("kind", "value", "surrogate"))
+        first = drawn.groupBy(pool, "surrogate").agg(F.min(F.struct("value", "kind")).alias("first")).join(taken, ["pool", "surrogate"], "left_anti")
+        first = materialize(first.select("first.kind", "first.value", "surrogate"))
         assigned.append(first)
         open_ones = materialize(open_ones.join(first, ["kind", "value"], "left_anti"))
         if open_ones.isEmpty():
             break
-        taken = taken.unionByName(first.select("kind", "surrogate"))
+        taken = taken.unionByName(first.select(pool, "surrogate"))
     else:
         longer = F.concat(surrogate, F.substring(F.sha2(F.concat_ws("|", F.lit(key), "value"), 256), 1, 24))
         assigned.append(open_ones.withColumn("draw", F.lit(DRAWS)).withColumn("surrogate", longer).drop("draw"))
     return reduce(DataFrame.unionByName, assigned)
 
 
+def _settled(matches: DataFrame) -> DataFrame:
+    """Distinct entities (kind, value); a name word has the kind that most of its mentions give it."""
+    times = lambda kind: F.count_if(F.col("kind") == kind)
+    found = matches.filter("kind <> 'title'").groupBy(_pool(F.col("kind")).alias("pool"), "value").agg(
+        times("given_f").alias("f"), times("given_m").alias("m"), times("given").alias("given"))
+    name = (F.when(F.col("f") > F.col("m"), F.lit("given_f")).when(F.col("m") > F.col("f"), F.lit("given_m"))
+            .when(F.col("f") + F.col("given") > 0, F.lit("given")).otherwise(F.lit("family")))
+    return found.select(F.when(F.col("pool") == "name", name).otherwise(F.col("pool")).alias("kind"), "value")
+
+
 def _render(kind: Column, value: Column, surrogate: Column) -> Column:
     """A canonical surrogate with the separators and capitals of the original spelling."""
     separated = kind.isin("phone", "card")
@@ -160,22 +188,29 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     has_entity = F.coalesce(F.col("text").rlike(ANY_ENTITY), F.lit(False))
     affected = rows.filter(has_entity).withColumn("digest", F.sha2("text", 256))
 
-    matches = materialize(affected.select("digest", F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0)).alias("matches"))
+    found = lambda pattern: F.regexp_extract_all("text", pattern, F.lit(0))
+    mentions = F.concat(F.lit(r"|(?<![\p{L}\p{N}_])(?:"), F.array_join("names", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    matches = materialize(affected.select("digest", "text", found(F.lit(ANY_ENTITY)).alias("matches"))
                           .dropDuplicates(["digest"])
-                          .select("digest", F.posexplode("matches").alias("place", "match"))
-                          .select("digest", "place", F.posexplode(_entity_parts(F.col("match"))).alias("part", "entity"))
-                          .select("digest", "place", "part", "entity.kind", F.col("entity.value").alias("spelling"))
-                          .withColumn("value", _canonical(F.col("kind"), F.col("spelling"))))
-    surrogates = assign_surrogates(matches.filter("kind <> 'title'").select("kind", "value").distinct(), key)
-    spelled = matches.join(surrogates, ["kind", "value"], "left").withColumn(
+                          .withColumn("names", _names(F.col("matches")))
+                          .withColumn("mentions", F.when(F.size("names") > 0, mentions).otherwise(F.lit("")))
+                          .withColumn("matches", F.when(F.size("names") > 0, found(F.concat(F.lit(ANY_ENTITY), "mentions")))
+                                      .otherwise(F.col("matches")))
+                          .select("digest", "names", "mentions", F.posexplode("matches").alias("place", "match"))
+                          .select("digest", "mentions", "place", F.posexplode(_entity_parts(F.col("match"), F.col("names"))).alias("part", "entity"))
+                          .select("digest", "mentions", "place", "part", "entity.kind", F.col("entity.value").alias("spelling"))
+                          .withColumn("value", _canonical(F.col("kind"), F.col("spelling")))
+                          .withColumn("pool", _pool(F.col("kind"))))
+    surrogates = assign_surrogates(_settled(matches), key).select(_pool(F.col("kind")).alias("pool"), "value", "surrogate")
+    spelled = matches.join(surrogates, ["pool", "value"], "left").withColumn(
         "new", F.when(F.col("kind") == "title", F.col("spelling")).otherwise(_render(F.col("kind"), F.col("spelling"), F.col("surrogate"))))
     in_order = lambda *fields: F.sort_array(F.collect_list(F.struct(*fields)))
-    whole = spelled.groupBy("digest", "place").agg(in_order("part", "new", "kind").alias("parts")).select(
-        "digest", "place", F.array_join("parts.new", " ").alias("new"),
-        F.when(F.size("parts") > 1, F.lit("name")).otherwise(F.col("parts")[0]["kind"]).alias("kind"))
-    news = whole.groupBy("digest").agg(in_order("place", "new", "kind").alias("news"))
+    whole = spelled.groupBy("digest", "place").agg(in_order("part", "new", "pool").alias("parts"), F.max("mentions").alias("mentions")).select(
+        "digest", "mentions", "place", F.array_join("parts.new", " ").alias("new"),
+        F.when(F.size("parts") > 1, F.lit("name")).otherwise(F.col("parts")[0]["pool"]).alias("kind"))
+    news = whole.groupBy("digest").agg(in_order("place", "new", "kind").alias("news"), F.max("mentions").alias("mentions"))
 
-    between = F.split("text", ANY_ENTITY, -1)
+    between = F.split("text", F.concat(F.lit(ANY_ENTITY), "mentions"), -1)
     rebuilt = F.array_join(F.zip_with(between, F.col("news.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = affected.join(news, "digest").select("doc", rebuilt.alias("text"), F.col("news.kind").alias("kinds"))
     return rows.filter(~has_entity).withColumn("kinds", F.array().cast("array<string>")).unionByName(changed)
