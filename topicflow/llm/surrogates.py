@@ -1,6 +1,6 @@
 """Personal data replaced by surrogates: keyed, of the same type, and distinct.
 
-E-mail addresses, phone and card numbers, IP addresses, secrets and names behind a title
+E-mail addresses, phone, card and social security numbers, IP addresses, secrets and names behind a title
 are found in the texts, and so is every other mention of such a name in the same text. Each entity gets a surrogate derived from a secret key and the
 entity itself, so that the same person is the same surrogate everywhere, whatever the
 spelling of a number or the case of an address. A surrogate keeps length, case,
@@ -33,6 +33,10 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Г-жа|Κυρία"
 MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|Г-н|Κύριος"
 OTHER_TITLES = "Dr|Prof"
 
+# What stands between a secret's label and its value: a sign with optional spaces and quotes.
+ASSIGNED = r"""(?<=[=:] {0,2}["']?)"""
+LABELLED = r"""(?<=(?i:password|passwd|secret|token|api_key)["']? {0,2}[=:] {0,2}["']?)"""
+
 # A possessive s is not part of a name.
 NAME_WORD = r"\p{Lu}(?=\p{L}|['-]\p{L}{2})\p{L}{0,30}+(?:['-]\p{L}{2,30}+){0,3}+"
 NAME_KINDS = ["given_f", "given_m", "given", "family", "mention"]
@@ -41,15 +45,17 @@ PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+",
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d|@)",
     "card": r"(?<![\w.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)",
+    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
+             r"|(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,3}(?:[ .-]\d{2}){3,4}|0\d(?:[ .-]\d{2}){4}|[6-9]\d{2}(?:[ .-]\d{2}){3})(?!\w)",
+    "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "secret": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)"
-              r"|(?<==)(?<=(?:password|passwd|secret|token|api_key)=)[^\s\"',;]{6,128}",
+              rf"|{ASSIGNED}{LABELLED}[^\s\"',;]{{6,128}}",
     "name": rf"(?<!\w)(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? {NAME_WORD}(?: {NAME_WORD}){{0,2}}",
 }
 # All but addresses of machines start where a word does; trying them only there makes a search
 # several times faster.
 AT_WORD_STARTS = "|".join(f"(?:{p})" for kind, p in PATTERNS.items() if kind != "ip")
-ANY_ENTITY = rf"{PATTERNS['ip']}|(?<!\w)(?=[\wГΚ.%+(-]|(?<==)\S)(?:{AT_WORD_STARTS})"
+ANY_ENTITY = rf"{PATTERNS['ip']}|(?<!\w)(?=[\wГΚ.%+(-]|{ASSIGNED}\S)(?:{AT_WORD_STARTS})"
 
 # Letters that may stand for each other: a surrogate keeps vowels, consonants and script.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåéèêëíìîïóòôöõúùûü", "çñšžčćł",
@@ -58,6 +64,7 @@ HEX_ALPHABETS = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz"]
 ENDINGS = {"given_f": {"a": "a-zà-ÿ", "а": "а-я", "α": "α-ωά-ώ"}, "given_m": {"o": "a-zà-ÿ", "о": "а-я", "ο": "α-ωά-ώ"}}
 
 SEPARATORS = " ().-"
+SEPARATED = ["phone", "card", "ssn"]
 
 
 def _pool(kind: Column) -> Column:
@@ -82,14 +89,14 @@ def _entity_parts(match: Column, names: Column) -> Column:
     titled = F.transform(words, lambda word, i: part(
         F.when(i == 0, F.lit("title")).when(i == F.size(words) - 1, F.lit("family")).otherwise(given), word))
     kind = reduce(lambda rest, k: F.when(match.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest),
-                  ["phone", "card", "ip", "email"], F.lit("secret"))
+                  ["phone", "ssn", "card", "ip", "email"], F.lit("secret"))
     return F.when(match.rlike(f"^(?:{PATTERNS['name']})$"), titled).otherwise(
         F.array(part(F.when(F.array_contains(names, match), F.lit("mention")).otherwise(kind), match)))
 
 
 def _canonical(kind: Column, value: Column) -> Column:
     """One spelling for all spellings of an entity."""
-    return F.when(kind.isin("phone", "card"), F.translate(value, SEPARATORS, "")).when(
+    return F.when(kind.isin(SEPARATED), F.translate(value, SEPARATORS, "")).when(
         kind == "secret", value).otherwise(F.lower(value))
 
 
@@ -167,7 +174,7 @@ def _settled(matches: DataFrame) -> DataFrame:
 
 def _render(kind: Column, value: Column, surrogate: Column) -> Column:
     """A canonical surrogate with the separators and capitals of the original spelling."""
-    separated = kind.isin("phone", "card")
+    separated = kind.isin(SEPARATED)
 
     def at(i: Column) -> Column:
         own = F.substring(value, i + 1, F.lit(1))
