@@ -348,7 +348,7 @@ def pulse_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_pulses(read_topic(spark, tables_dir, "pulse_records")).drop("rec_ts")
 
 
-def decode_body_temps(topic: DataFrame) -> DataFrame:
+def decode_body_temps(topic: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """``seq, topic_part, rec_ts, key, timestamp, event_ts, temperature, unit, rejected``.
 
     Rejected: not a JSON object, an unparseable timestamp (or none and no earlier event
@@ -361,7 +361,7 @@ def decode_body_temps(topic: DataFrame) -> DataFrame:
         d.is_object.alias("__ok"), ts_text.alias("__ts_text"),
         d.fields["timestamp"].alias("timestamp"), d.fields["temperature"].alias("temperature"),
         d.fields["unit"].alias("unit"))
-    timed = with_event_time(base, "__ts_text", "__ok", drop_copies=True)
+    timed = with_event_time(base, "__ts_text", "__ok", drop_copies=True, seed=seed)
     rejected = (F.col("event_ts").isNull() | F.col("key").isNull() | F.col("temperature").isNull())
     return timed.select("seq", "topic_part", "rec_ts", "key", "timestamp",
                         F.when(~rejected, F.col("event_ts")).alias("event_ts"),
