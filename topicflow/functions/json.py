@@ -12,9 +12,9 @@ binder:
 
 The payload is parsed once per record with ``from_json`` against the declared field
 names, every field read as text (a JSON string gives its contents, any other value
-its JSON text), plus a corrupt-record column.  For that the payload is wrapped in an
-object with a last field of its own, which is only reached if the payload is complete
-and no other text follows it.  Each text is then checked and cast to the declared type with built-in
+its JSON text), plus a corrupt-record column.  For that the payload is wrapped as the only
+element of a list, in an object with a last field of its own: text behind the payload breaks the list
+or makes it longer. Only text that closes the list itself needs a second parse.  Each text is then checked and cast to the declared type with built-in
 expressions, so decoding stays in the JVM and in generated code.  Text that might have
 been another kind of value is looked up once more with its kind; few records need that.
 """
@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 _NOT_TEXT_STARTS = tuple("-0123456789[{")
+_OTHER_VALUE = rf"^[\[{{]|{_DECIMAL_TEXT}"
+_LIST_CLOSED = r"\]\s*,"
 
 PARSED_COL = "__payload_parsed"
 _CORRUPT = "__corrupt"
@@ -43,7 +45,7 @@ def text_schema(schema: T.StructType) -> T.StructType:
         if isinstance(dtype, T.StructType):
             return T.StructType([T.StructField(f.name, as_text(f.dataType)) for f in dtype.fields])
         return T.StringType()
-    return T.StructType([T.StructField(_VALUE, as_text(schema)), T.StructField(_END, T.BooleanType()),
+    return T.StructType([T.StructField(_VALUE, T.ArrayType(as_text(schema))), T.StructField(_END, T.BooleanType()),
                          T.StructField(_CORRUPT, T.StringType())])
 
 
@@ -55,16 +57,22 @@ def with_parsed_payload(df: DataFrame, schema: T.StructType, payload: str = "pay
     an aggregation (such as the removal of copies) so that filters on decoded fields
     are not pushed under it and inlined.
     """
-    wrapped = F.concat(F.lit(f'{{"{_VALUE}":'), F.col(payload), F.lit(f',"{_END}":true}}'))
+    wrapped = F.concat(F.lit(f'{{"{_VALUE}":['), F.col(payload), F.lit(f'],"{_END}":true}}'))
     parsed = F.from_json(wrapped, text_schema(schema), {
         "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     return df.withColumn(name, parsed)
 
 
+def _fields_of(parsed: Column) -> Column:
+    return F.get(parsed[_VALUE], F.lit(0))
+
+
 def is_object(payload: Column, parsed: Column) -> Column:
-    """True when the payload is a JSON object (null payloads are not)."""
+    """True when the payload is one JSON object and nothing else (null payloads are not)."""
+    closes_list = payload.contains("]") & payload.rlike(_LIST_CLOSED)
+    alone = F.when(closes_list, F.try_parse_json(F.concat(F.lit('{"":'), payload, F.lit("}"))).isNotNull()).otherwise(F.lit(True))
     return (payload.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-            & parsed[_VALUE].isNotNull() & parsed[_END].isNotNull())
+            & (F.coalesce(F.size(parsed[_VALUE]), F.lit(0)) == 1) & _fields_of(parsed).isNotNull() & parsed[_END].isNotNull() & alone)
 
 
 @dataclass(frozen=True)
@@ -96,7 +104,7 @@ def wrong_kind(payload: Column, name: str, text: Column, dtype: T.DataType) -> C
     where a flag is; ``text`` is the field as read."""
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant"))
     if isinstance(dtype, T.StringType):
-        doubtful = text.isin("true", "false") | F.substring(text, 1, 1).isin(*_NOT_TEXT_STARTS)
+        doubtful = text.isin("true", "false") | (F.substring(text, 1, 1).isin(*_NOT_TEXT_STARTS) & text.rlike(_OTHER_VALUE))
         return F.coalesce(F.when(doubtful, kind != "STRING"), F.lit(False))
     if isinstance(dtype, T.BooleanType):
         doubtful = payload.rlike(rf'"{name}"\s*:\s*"')
@@ -123,7 +131,7 @@ def decode_parsed(schema: T.StructType, payload: str = "payload", parsed: str =
     for field in schema.fields:
         if isinstance(field.dataType, T.StructType):
             continue
-        text = p[_VALUE][field.name]
+        text = _fields_of(p)[field.name]
         decoded = decode_text(text, field.dataType, quoted_numbers)
         wrong = wrong_kind(F.col(payload), field.name, text, field.dataType)
         fields[field.name] = F.when(obj & ~wrong, decoded.value)
@@ -133,7 +141,7 @@ def decode_parsed(schema: T.StructType, payload: str = "payload", parsed: str =
 
 def parsed_text(path: str, parsed: str = PARSED_COL) -> Column:
     """A (possibly nested, dotted) field of the parsed payload as text."""
-    col = F.col(parsed)[_VALUE]
+    col = _fields_of(F.col(parsed))
     for part in path.split("."):
         col = col[part]
     return col
