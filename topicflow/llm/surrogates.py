@@ -18,6 +18,7 @@ left for gets a longer one.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,7 @@ LABELLED = r"""(?<=(?i:password|passwd|secret|token|api_key)["']? {0,2}[=:] {0,2
 
 # A possessive s is not part of a name.
 NAME_WORD = r"\p{Lu}(?=\p{L}|['-]\p{L}{2})\p{L}{0,30}+(?:['-]\p{L}{2,30}+){0,3}+"
+NAME_WORDS = 6  # behind a title; more words with capitals are a heading, not a name
 NAME_KINDS = ["given_f", "given_m", "given", "family", "mention"]
 
 PATTERNS = {
@@ -48,9 +50,9 @@ PATTERNS = {
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
              r"|(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,3}(?:[ .-]\d{2}){3,4}|0\d(?:[ .-]\d{2}){4}|[6-9]\d{2}(?:[ .-]\d{2}){3})(?!\w)",
     "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "secret": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)"
-              rf"|{ASSIGNED}{LABELLED}[^\s\"',;]{{6,128}}",
-    "name": rf"(?<!\w)(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? {NAME_WORD}(?: {NAME_WORD}){{0,2}}",
+    "secret": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?!\w)"
+              rf"|{ASSIGNED}{LABELLED}[^\s\"',;]{{6,}}+",
+    "name": rf"(?<!\w)(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? {NAME_WORD}(?: {NAME_WORD}){{0,{NAME_WORDS - 1}}}",
 }
 # All but addresses of machines start where a word does; trying them only there makes a search
 # several times faster.
@@ -59,7 +61,9 @@ ANY_ENTITY = rf"{PATTERNS['ip']}|(?<!\w)(?=[\wГΚ.%+(-]|{ASSIGNED}\S)(?:{AT_WOR
 
 # Letters that may stand for each other: a surrogate keeps vowels, consonants and script.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåéèêëíìîïóòôöõúùûü", "çñšžčćł",
-             "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
+             "ёэю", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουωάέήίόύώ", "βγδζθκλμνξπρσςτφχψ"]
+OTHER_LETTERS = "bdfghklmnprstvwz"  # for letters of no alphabet above
+LONG_SECRET = 128  # a longer one is replaced by digits of its digest, without looking at each character
 HEX_ALPHABETS = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz"]
 ENDINGS = {"given_f": {"a": "a-zà-ÿ", "а": "а-я", "α": "α-ωά-ώ"}, "given_m": {"o": "a-zà-ÿ", "о": "а-я", "ο": "α-ωά-ώ"}}
 
@@ -75,7 +79,7 @@ def _pool(kind: Column) -> Column:
 def _names(matches: Column) -> Column:
     """The words of all names behind a title, also in capitals; a longer one comes before its beginning."""
     titled = F.filter(matches, lambda match: match.rlike(f"^(?:{PATTERNS['name']})$"))
-    words = F.flatten(F.transform(titled, lambda match: F.slice(F.split(match, " "), 2, 3)))
+    words = F.flatten(F.transform(titled, lambda match: F.slice(F.split(match, " "), 2, NAME_WORDS)))
     return F.sort_array(F.array_distinct(F.concat(words, F.transform(words, F.upper))), asc=False)
 
 
@@ -107,7 +111,7 @@ def _draw(kind: Column, value: Column, key: str, draw: Column) -> Column:
     number = lambda i: F.conv(F.substring(digits, i * 5 % 123 + 1, F.lit(5)), 16, 10).cast("int")
 
     def replace(character: Column, i: Column, alphabets: list[str]) -> Column:
-        found = character
+        found = F.when(character.rlike(r"\p{L}"), F.substring(F.lit(OTHER_LETTERS), number(i) % len(OTHER_LETTERS) + 1, F.lit(1))).otherwise(character)
         for letters in alphabets:
             for own in dict.fromkeys((letters, letters.upper())):
                 found = F.when(F.instr(F.lit(own), character) > 0,
@@ -128,7 +132,8 @@ def _draw(kind: Column, value: Column, key: str, draw: Column) -> Column:
     checked = F.filter(F.transform(F.split(F.lit("0 1 2 3 4 5 6 7 8 9"), " "), lambda d: F.concat(body, d)),
                        lambda number_: F.call_function("luhn_check", number_))[0]
     secret = mapped(HEX_ALPHABETS, lambda i: value.startswith("AKIA") & (i < 4))
-    result = (F.when(kind == "ip", octets).when(kind == "secret", secret)
+    long = F.substring(F.repeat(F.sha2(seed, 256), (F.length(value) / 64).cast("int") + 1), F.lit(1), F.length(value))
+    result = (F.when(kind == "ip", octets).when((kind == "secret") & (F.length(value) > LONG_SECRET), long).when(kind == "secret", secret)
               .when((kind == "card") & F.call_function("luhn_check", value), checked).otherwise(plain))
     for gender, endings in ENDINGS.items():
         for ending, script in endings.items():
@@ -185,7 +190,8 @@ def _render(kind: Column, value: Column, surrogate: Column) -> Column:
             (own != F.lower(own)), F.upper(new)).otherwise(new)
 
     spelled = F.array_join(F.transform(F.sequence(F.lit(0), F.length(value) - 1), at), "")
-    return F.concat(spelled, F.substring(surrogate, F.length(_canonical(kind, value)) + 1, F.length(surrogate)))
+    return F.when((kind == "secret") & (F.length(value) > LONG_SECRET), surrogate).otherwise(
+        F.concat(spelled, F.substring(surrogate, F.length(_canonical(kind, value)) + 1, F.length(surrogate))))
 
 
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -224,8 +230,14 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret key of this session's surrogates, from the setting ``KEY_CONF``."""
-    return spark.conf.get(KEY_CONF, "topicflow")
+    """The secret key of this session's surrogates, from the setting ``KEY_CONF``.
+
+    A session without one gets a random key: nobody can test guesses against its surrogates,
+    and those of other sessions differ.
+    """
+    if not spark.conf.get(KEY_CONF, None):
+        spark.conf.set(KEY_CONF, secrets.token_hex(32))
+    return spark.conf.get(KEY_CONF)
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
