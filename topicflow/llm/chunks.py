@@ -10,6 +10,7 @@ chunk once and remembers its ids; a text's ids are then one join of remembered b
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
 import sys
@@ -31,7 +32,7 @@ WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-@[-`{-~].*)?)", re.DOTALL)
 
 REMEMBERED_CHUNKS = 300_000
 REMEMBERED_CHARS = 48
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
 PIECES_AT_ONCE = 10_000
 ROWS_AT_ONCE = 1000
 
@@ -103,6 +104,19 @@ def pack_ids(ids: Iterable[int]) -> bytes:
     return ids.tobytes()
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Without Python's search for reference cycles: encoding makes millions of small tuples
+    and no cycles, and each search would walk over all of them."""
+    searched = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if searched:
+            gc.enable()
+
+
 class BpeEncoder:
     """Ids of whole texts by a byte-level BPE of the tokenizers library, as little-endian
     unsigned 32-bit integers, without added special tokens.
@@ -140,7 +154,8 @@ class BpeEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        return [b"".join(v) for v in self.memory.values([t or "" for t in texts])]
+        with no_cycle_search():
+            return [b"".join(v) for v in self.memory.values([t or "" for t in texts])]
 
 
 @functools.cache
