@@ -164,6 +164,14 @@ def bpe_encoder(definition: str) -> BpeEncoder:
     return BpeEncoder(definition)
 
 
+def forget_encoder() -> None:
+    """Free this worker's encoder. It and its memory refer to each other, so that only a
+    search for cycles frees them."""
+    if bpe_encoder.cache_info().currsize:
+        bpe_encoder.cache_clear()
+        gc.collect()
+
+
 @contextmanager
 def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
     """Jobs started inside hand texts to Python in batches of at most ``ROWS_AT_ONCE`` rows,

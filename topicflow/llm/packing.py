@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.checkpoints import materialize
-from topicflow.llm.chunks import bpe_encoder, encode_documents, few_rows_at_once, pack_ids
+from topicflow.llm.chunks import bpe_encoder, encode_documents, few_rows_at_once, forget_encoder, pack_ids
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 WINDOW = 1024
@@ -152,7 +152,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, window: in
     def pack(batches):
         from pyspark import TaskContext
 
-        bpe_encoder.cache_clear()  # all texts are encoded, so what this worker remembers of them can go
+        forget_encoder()  # all texts are encoded, so what this worker remembers of them can go
         sequences = TaskContext.get().partitionId() << 40
         for batch in batches:
             if not batch.num_rows:
