@@ -13,7 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from topicflow.operators.fold import fold_top_k
+from topicflow.operators.fold import top_k_updates
 from topicflow.operators.scan import ScanAgg, running_scan
 from topicflow.operators.topk import top_k_distinct
 
@@ -73,19 +73,26 @@ scores_strategy = st.lists(
     min_size=1, max_size=50)
 
 
-def _sequential(rows, k):
-    held = {}
-    order = sorted(range(len(rows)), key=lambda i: (rows[i][2], i))
-    for i in order:
-        key, score, _ = rows[i]
-        held[key] = fold_top_k(held.get(key, []), {"score": score, "seq": i}, "score", k)
-    return held
-
-
 def _ident(v):
     return "nan" if math.isnan(v) else (v, math.copysign(1.0, v))
 
 
+def _rank(v):
+    return (1, 0.0, 1.0) if math.isnan(v) else (0, v, math.copysign(1.0, v))
+
+
+def _lists_after_events(rows, k):
+    """``(key, list)`` after each event in arrival order: a held value is discarded, any
+    other is added, and the lowest leaves beyond ``k``."""
+    held = {}
+    for i in sorted(range(len(rows)), key=lambda i: (rows[i][2], i)):
+        key, score, _ = rows[i]
+        entries = held.setdefault(key, [])
+        if score is not None and _ident(score) not in [_ident(v) for v, _ in entries]:
+            held[key] = sorted([*entries, (score, i)], key=lambda e: _rank(e[0]), reverse=True)[:k]
+        yield i, key, [(_ident(v), seq) for v, seq in held[key]]
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=scores_strategy, k=st.integers(min_value=1, max_value=4))
 def test_top_k_distinct_equals_sequential_fold(spark, rows, k):
@@ -93,5 +100,24 @@ def test_top_k_distinct_equals_sequential_fold(spark, rows, k):
     df = spark.createDataFrame(data, "key string, score double, ts timestamp, seq long")
     top = top_k_distinct(df, ["key"], "score", ["ts", "seq"], F.struct("score", "seq"), k, out="top")
     got = {r["key"]: [(_ident(e["score"]), e["seq"]) for e in r["top"]] for r in top.collect()}
-    want = {key: [(_ident(e["score"]), e["seq"]) for e in state] for key, state in _sequential(rows, k).items()}
-    assert got == want
+    assert got == {key: held for _, key, held in _lists_after_events(rows, k)}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=scores_strategy, k=st.integers(min_value=1, max_value=4))
+def test_top_k_updates_equal_lists_after_each_event(spark, rows, k):
+    rows = [*rows, ("hot", None, 7), ("unscored", None, 8)]
+    data = [(key, score, BASE + dt.timedelta(seconds=s), i) for i, (key, score, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "key string, score double, ts timestamp, seq long")
+    updates = top_k_updates(df, "key", "score", ["ts", "seq"], ["score", "seq"], k, bucket_seconds=5, out="top")
+    got = {r["seq"]: (r["key"], [(_ident(e["score"]), e["seq"]) for e in r["top"]]) for r in updates.collect()}
+    assert got == {i: (key, held) for i, key, held in _lists_after_events(rows, k)}
+
+
+def test_top_k_updates_compute_events_once(spark):
+    df = spark.range(1000).selectExpr("id % 3 AS key", "double(id % 97) AS score", "timestamp_seconds(id) AS ts", "id AS seq")
+    updates = top_k_updates(df, "key", "score", ["ts", "seq"], ["score", "seq"], bucket_seconds=60)
+    updates.collect()
+    plan = updates._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+    assert "Python" not in plan and "Pandas" not in plan

@@ -1,100 +1,55 @@
-"""Sequential top-k fold, used where every intermediate state is an output.
+"""The top-k list after every event, without a sequential pass over the events.
 
-``top_k_distinct`` gives the final held set without a fold.  A *change stream* (the
-list after every event) needs the state after each event, which is a sequential
-fold.  ``top_k_updates`` keeps that parallel with a bucketed prefix scan:
+``top_k_distinct`` gives the final list. A *change stream* needs the list after each
+event. The list is held in ``k`` places, best first, and each place is a running maximum:
 
-1. events of each key are cut into arrival-time buckets;
-2. each ``(key, bucket)`` is reduced to its own top-k (a Spark aggregation);
-3. per key, the small table of bucket summaries (at most k rows per bucket) is
-   folded in bucket order to give the state *before* every bucket;
-4. each ``(key, bucket)`` is folded event by event from that state.
+* the first place holds the highest value so far; an event that beats it pushes its
+  entry out, and one that does not beat it passes by;
+* what was pushed out or passed by is the input of the second place, and so on;
+* an event with the value of a held entry ends there, so the first arrival stays.
 
-Steps 3 and 4 are secondary-sort folds: one hash shuffle, a sort inside partitions
-and a streaming ``mapInPandas`` pass, with no per-group Python call. A hot key is
-split across as many tasks as it has buckets, and step 3 only sees k rows per bucket.
+Running maxima are plain window functions, all over one partitioning and sort order.
+To spread a hot group over many tasks, its events are cut into arrival-time buckets:
+
+1. each ``(group, bucket)`` is reduced to its own top-k;
+2. the same places are run over these short lists (at most ``k`` rows per bucket), which
+   gives the list held before each bucket;
+3. the events of each ``(group, bucket)`` start from that list.
+
+Steps 1 and 3 read the same shuffled rows, so the events are computed once.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from topicflow.operators.topk import top_k_distinct
-
-
-def value_identity(v: float):
-    """Equality key of a double as Java compares boxed doubles: NaN == NaN, -0.0 != 0.0."""
-    if v is None:
-        return None
-    if math.isnan(v):
-        return ("nan",)
-    return (v, math.copysign(1.0, v) > 0)
 
+from topicflow.operators.topk import top_k_distinct, zero_sign
 
-def value_rank(v: float):
-    """Sort key of a double in Java order: -0.0 below 0.0, NaN above everything."""
-    if math.isnan(v):
-        return (1, 0.0, True)
-    return (0, v, math.copysign(1.0, v) > 0)
 
+def _item(df: DataFrame, value: str, order: Sequence[str], entry_cols: Sequence[str]) -> Column:
+    """An entry that compares by value, then earliest arrival; null for a null value."""
+    def falling(name: str) -> Column:
+        return -(F.unix_micros(name) if df.schema[name].dataType.typeName() == "timestamp" else F.col(name))
+    return F.when(F.col(value).isNotNull(), F.struct(
+        F.struct(F.col(value).alias("value"), zero_sign(F.col(value)).alias("zero_sign")).alias("rank"),
+        F.struct(*[falling(c).alias(c) for c in order]).alias("arrival"),
+        F.struct(*entry_cols).alias("entry")))
 
-def fold_top_k(state: list[dict], entry: dict, value: str, k: int) -> list[dict]:
-    """One step of the held set: equal value → discard; else add and evict the lowest."""
-    ident = value_identity(entry[value])
-    if any(value_identity(e[value]) == ident for e in state):
-        return state
-    merged = sorted([*state, entry], key=lambda e: value_rank(e[value]), reverse=True)
-    return merged[:k]
 
-
-def _records(pdf: pd.DataFrame, schema: T.StructType) -> Iterable[dict]:
-    """Rows of ``pdf`` as dicts with Spark nulls restored (Arrow turns null ints into NaN)."""
-    names = [f.name for f in schema.fields]
-    columns = []
-    for f in schema.fields:
-        col = pdf[f.name]
-        if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            columns.append([None if pd.isna(x) else int(x) for x in col.tolist()])
-        else:
-            columns.append(col.tolist())
-    for values in zip(*columns):
-        yield dict(zip(names, values))
-
-
-def _sorted_fold(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], fn,
-                 schema: T.StructType) -> DataFrame:
-    """Hash-partition, sort inside partitions, and run ``fn`` over the sorted rows.
-
-    ``fn(rows)`` receives an iterator of row dicts in sort order (groups are
-    contiguous) and yields output dicts; this is the secondary-sort pattern: one
-    shuffle, no per-group Python call.
-    """
-    names = [f.name for f in df.schema.fields]
-    in_schema = df.schema
-    out_names = [f.name for f in schema.fields]
-
-    def run(batches):
-        def rows():
-            for pdf in batches:
-                yield from _records(pdf[names], in_schema)
-        out = []
-        for rec in fn(rows()):
-            out.append(rec)
-            if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=out_names)
-                out = []
-        if out:
-            yield pd.DataFrame(out, columns=out_names)
-
-    return (df.repartition(*[F.col(c) for c in partition_by])
-            .sortWithinPartitions(*[F.col(c) for c in sort_by])
-            .mapInPandas(run, schema))
+def _run_places(rows: DataFrame, over: WindowSpec, k: int, start: str | None = None) -> DataFrame:
+    """Pass ``__item0`` through ``k`` places: ``__held<i>`` is what place ``i`` held before the
+    row, and ``__item<i>`` what reached it. ``start`` names an array with the first contents."""
+    earlier = over.rowsBetween(Window.unboundedPreceding, -1)
+    for i in range(k):
+        held = F.max(f"__item{i}").over(earlier)
+        rows = rows.withColumn(f"__held{i}", F.greatest(held, F.get(start, F.lit(i))) if start else held)
+        old, new = F.col(f"__held{i}"), F.col(f"__item{i}")
+        rows = rows.withColumn(f"__item{i + 1}", F.when(new["rank"] > old["rank"], old)
+                               .when(new["rank"] < old["rank"], new))
+    return rows
 
 
 def top_k_updates(events: DataFrame, group: str, value: str, order: Sequence[str],
@@ -102,71 +57,25 @@ def top_k_updates(events: DataFrame, group: str, value: str, order: Sequence[str
                   event_id: str = "seq", out: str = "high_scores") -> DataFrame:
     """The held top-k list after every event: ``event_id, group, out`` (best first).
 
-    ``events`` carry ``group``, ``order`` columns (the first a TIMESTAMP), ``event_id``
-    and ``entry_cols`` (``value`` among them); ``out`` is ``array<struct<entry_cols>>``.
+    ``events`` carry ``group``, ``order`` columns (the first a TIMESTAMP, the others numbers,
+    together unique), ``event_id`` and ``entry_cols`` (``value`` among them); ``out`` is
+    ``array<struct<entry_cols>>``. An event with a null value leaves the list as it is.
+    Events without a group or time are left out.
     """
-    entry_cols = list(entry_cols)
-    order = list(order)
-    ts = order[0]
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
-    ev = events.withColumn("__b", bucket)
-    entry_schema = T.StructType([events.schema[c] for c in entry_cols])
-    entry_struct = F.struct(*[F.col(c) for c in entry_cols])
-
-    # 2. top-k of every (key, bucket), one row per held entry
-    summary = (top_k_distinct(ev, [group, "__b"], value, order, entry_struct, k, out="__top")
-               .select(group, "__b", F.posexplode("__top").alias("__pos", "__e"))
-               .select(group, "__b", "__pos", *[F.col(f"__e.{c}").alias(c) for c in entry_cols]))
-
-    # 3. state before each bucket: per key, fold the bucket summaries in bucket order
-    state_schema = T.StructType([events.schema[group], T.StructField("__b", T.LongType()),
-                                 T.StructField("__pos", T.IntegerType()), *entry_schema.fields])
-
-    def before_buckets(rows):
-        key = bucket_id = None
-        state: list[dict] = []
-        for r in rows:
-            if r[group] != key:
-                key, bucket_id, state = r[group], None, []
-            if r["__b"] != bucket_id:
-                bucket_id = r["__b"]
-                for pos, e in enumerate(state):
-                    yield {group: key, "__b": bucket_id, "__pos": pos, **e}
-            state = fold_top_k(state, {c: r[c] for c in entry_cols}, value, k)
-
-    initial = _sorted_fold(summary, [group], [group, "__b", "__pos"], before_buckets, state_schema)
-
-    # 4. fold every (key, bucket) from its initial state, event by event
-    passthrough = [event_id, *[c for c in order if c not in entry_cols and c != event_id]]
-    ev_rows = ev.select(group, "__b", F.lit(1).alias("__kind"), F.lit(None).cast("int").alias("__pos"),
-                        *passthrough, *entry_cols)
-    init_rows = initial.select(group, "__b", F.lit(0).alias("__kind"), "__pos",
-                               *[F.lit(None).cast(ev.schema[c].dataType).alias(c) for c in passthrough],
-                               *entry_cols)
-    # The fold returns flat columns (entry i, field c → "__e{i}_{c}") that Arrow moves
-    # cheaply; the list of structs is assembled in the JVM afterwards.
-    flat = [T.StructField(f"__e{i}_{f.name}", f.dataType) for i in range(k) for f in entry_schema.fields]
-    out_schema = T.StructType([events.schema[event_id], events.schema[group],
-                               T.StructField("__n", T.IntegerType()), *flat])
-
-    def fold_events(rows):
-        current = None
-        state: list[dict] = []
-        for r in rows:
-            if (r[group], r["__b"]) != current:
-                current, state = (r[group], r["__b"]), []
-            entry = {c: r[c] for c in entry_cols}
-            if r["__kind"] == 0:
-                state.append(entry)
-                continue
-            state = fold_top_k(state, entry, value, k)
-            rec = {event_id: r[event_id], group: r[group], "__n": len(state)}
-            for i, e in enumerate(state):
-                for c in entry_cols:
-                    rec[f"__e{i}_{c}"] = e[c]
-            yield rec
-
-    folded = _sorted_fold(init_rows.unionByName(ev_rows), [group, "__b"],
-                          [group, "__b", "__kind", "__pos", *order], fold_events, out_schema)
-    entries = F.array(*[F.struct(*[F.col(f"__e{i}_{c}").alias(c) for c in entry_cols]) for i in range(k)])
-    return folded.select(event_id, group, F.slice(entries, 1, F.col("__n")).alias(out))
+    bucket = F.floor(F.unix_micros(order[0]) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    rows = (events.select(*dict.fromkeys([event_id, group, *order, *entry_cols]), bucket.alias("__bucket"))
+            .filter(F.col(group).isNotNull() & F.col("__bucket").isNotNull())
+            .repartition(group, "__bucket"))
+    item = _item(events, value, order, entry_cols)
+
+    best = top_k_distinct(rows, [group, "__bucket"], value, order, item, k)
+    best = best.select(group, "__bucket", F.posexplode("top").alias("__pos", "__item0"))
+    before = (_run_places(best, Window.partitionBy(group).orderBy("__bucket", "__pos"), k)
+              .filter(F.col("__pos") == 0)
+              .select(group, "__bucket", F.array(*[f"__held{i}" for i in range(k)]).alias("__start")))
+
+    started = rows.withColumn("__item0", item).join(before, [group, "__bucket"])
+    run = _run_places(started, Window.partitionBy(group, "__bucket").orderBy(*order), k, "__start")
+    places = F.array(*[F.greatest(f"__held{i}", f"__item{i}") for i in range(k)])
+    held = F.transform(F.filter(places, lambda x: x.isNotNull()), lambda x: x["entry"])
+    return run.select(event_id, group, held.alias(out))

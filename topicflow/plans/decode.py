@@ -302,17 +302,18 @@ def _payload_timestamp_text(schema) -> F.Column:
     return F.when(is_object(F.col("payload"), F.col(PARSED_COL)), parsed_text("timestamp"))
 
 
-def decode_pulses(topic: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+def decode_pulses(topic: DataFrame, seed: DataFrame | None = None, drop_copies: bool = True) -> DataFrame:
     """``seq, topic_part, rec_ts, key, event_ts, fallback, rejected`` per pulse record.
 
-    Copies are dropped inside the event-time scan, so the topic is shuffled once.
+    Copies are dropped inside the event-time scan, so the topic is shuffled once; without
+    ``drop_copies`` they stay, decoded alike.
     ``seed`` carries partition time in from earlier records (see ``with_event_time``).
     """
     obj = is_object(F.col("payload"), F.col(PARSED_COL))
     base = with_parsed_payload(topic, schemas.PULSE).select(
         "seq", "topic_part", "rec_ts", F.col("rec_key").alias("key"),
         obj.alias("__ok"), _payload_timestamp_text(schemas.PULSE).alias("__ts_text"))
-    timed = with_event_time(base, "__ts_text", "__ok", drop_copies=True, seed=seed)
+    timed = with_event_time(base, "__ts_text", "__ok", drop_copies=drop_copies, seed=seed)
     return timed.select("seq", "topic_part", "rec_ts", "key", "event_ts", "fallback",
                         F.col("event_ts").isNull().alias("rejected"))
 
@@ -348,7 +349,7 @@ def pulse_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_pulses(read_topic(spark, tables_dir, "pulse_records")).drop("rec_ts")
 
 
-def decode_body_temps(topic: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+def decode_body_temps(topic: DataFrame, seed: DataFrame | None = None, drop_copies: bool = True) -> DataFrame:
     """``seq, topic_part, rec_ts, key, timestamp, event_ts, temperature, unit, rejected``.
 
     Rejected: not a JSON object, an unparseable timestamp (or none and no earlier event
@@ -361,7 +362,7 @@ def decode_body_temps(topic: DataFrame, seed: DataFrame | None = None) -> DataFr
         d.is_object.alias("__ok"), ts_text.alias("__ts_text"),
         d.fields["timestamp"].alias("timestamp"), d.fields["temperature"].alias("temperature"),
         d.fields["unit"].alias("unit"))
-    timed = with_event_time(base, "__ts_text", "__ok", drop_copies=True, seed=seed)
+    timed = with_event_time(base, "__ts_text", "__ok", drop_copies=drop_copies, seed=seed)
     rejected = (F.col("event_ts").isNull() | F.col("key").isNull() | F.col("temperature").isNull())
     return timed.select("seq", "topic_part", "rec_ts", "key", "timestamp",
                         F.when(~rejected, F.col("event_ts")).alias("event_ts"),
@@ -468,14 +469,9 @@ def decode_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         quality_counts(_flag_rows(topic("turbine_desired"), schemas.TURBINE_STATE, ~turbines.is_object),
                        "turbine_desired"),
     ]
-    # Event-time decoding needs the partition-time scan, which keeps one row per record.
     for name, decoder in (("pulse_records", decode_pulses), ("body_temp_records", decode_body_temps)):
-        raw = topic(name)
-        rejected = decoder(raw).agg(F.lit(name).alias("table_name"),
-                                    F.count(F.when(F.col("rejected"), 1)).alias("rejected"))
-        stats = quality_counts(raw.withColumn("rejected", F.lit(False)), name).drop("rejected")
-        parts.append(stats.join(rejected, "table_name")
-                     .select("table_name", "rows", "records", "copies", "rejected", "null_keys"))
+        decoded = decoder(topic(name), drop_copies=False).withColumnRenamed("key", "rec_key")
+        parts.append(quality_counts(decoded, name))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -133,13 +133,17 @@ def twin_events(reported: DataFrame, desired: DataFrame) -> DataFrame:
     ``source, seq, sub_seq, source_rank, rec_ts, key, <state fields>, raw_type``; a
     report is followed by its shutdown copy (``sub_seq`` 1).
     """
-    base_cols = ["source", "seq", "rec_ts", "key", *STATE_FIELDS, "raw_type"]
-    accepted_reports = reported.filter(~F.col("rejected")).select(*base_cols)
-    reports = accepted_reports.withColumn("sub_seq", F.lit(0))
-    copies = shutdown_commands(reported).select(*base_cols).withColumn("sub_seq", F.lit(1)) \
-        .withColumn("raw_type", F.lit("DESIRED"))
-    operators = desired.filter(~F.col("rejected")).select(*base_cols).withColumn("sub_seq", F.lit(0))
-    events = reports.unionByName(copies).unionByName(operators)
+    accepted = reported.unionByName(desired).filter(~F.col("rejected"))
+    own = F.struct(F.lit(0).alias("sub_seq"), "power", "type", "raw_type")
+    command = F.struct(F.lit(1).alias("sub_seq"), F.lit("OFF").alias("power"), F.lit("DESIRED").alias("type"),
+                       F.lit("DESIRED").alias("raw_type"))
+    with_command = (F.col("source") == "reported") & shutdown_condition()
+    # one pass over the reports: each gives itself and, in high wind, its command
+    exploded = accepted.withColumn("__event", F.explode(
+        F.when(with_command, F.array(own, command)).otherwise(F.array(own))))
+    events = exploded.select("source", "seq", "rec_ts", "key",
+                             *[F.col(f"__event.{c}" if c in ("power", "type") else c) for c in STATE_FIELDS],
+                             "__event.raw_type", "__event.sub_seq")
     rank = F.when(F.col("source") == "reported", F.lit(SOURCE_RANK["reported"])).otherwise(
         F.lit(SOURCE_RANK["desired"]))
     return events.withColumn("source_rank", rank)
