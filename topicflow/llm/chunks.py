@@ -60,7 +60,8 @@ class ChunkMemory:
 
     def _values_at_once(self, texts: list[str]) -> Iterable[Iterable]:
         chunks = [CHUNK.findall(text) for text in texts]
-        new = list(set().union(*chunks) - self.known.keys())
+        # asking for each chunk is faster than a set difference, which walks over all that is known
+        new = [chunk for chunk in set().union(*chunks) if chunk not in self.known]
         room = REMEMBERED_CHUNKS - len(self.known)
         self.known.update(zip(new, self.compute(new)))
         for own in chunks:
@@ -144,13 +145,17 @@ class BpeEncoder:
         return [pack_ids(e.ids) for part in parts
                 for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a plain word, which may be known from where it stood without signs."""
+        known = self.memory.known.get(word)
+        return pack_ids([t.id for t in self.merge(byte_characters(word))]) if known is None else known
+
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """A word goes straight to the merges; what is no plain word to the whole tokenizer."""
         parts = [split_word(chunk) for chunk in chunks]
         rests = list({rest for _, rest in parts if rest})
         ids = dict(zip(rests, self.encode_pieces(rests)), **{"": b""})
-        return [(pack_ids([t.id for t in self.merge(byte_characters(word))]) if word else b"") + ids[rest]
-                for word, rest in parts]
+        return [(self._encode_word(word) if word else b"") + ids[rest] for word, rest in parts]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
