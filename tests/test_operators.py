@@ -13,9 +13,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from topicflow import schemas
 from topicflow.operators.fold import top_k_updates
 from topicflow.operators.scan import ScanAgg, running_scan
 from topicflow.operators.topk import top_k_distinct
+from topicflow.sources.topics import distinct_records
 
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -121,3 +123,13 @@ def test_top_k_updates_compute_events_once(spark):
     plan = updates._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan
     assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_copies_are_dropped_after_the_shuffle_only(spark, capsys):
+    now = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(seq % 3, 0, now, "key", "made-up payload") for seq in range(9)]
+    records = distinct_records(spark.createDataFrame(rows, schemas.TOPIC))
+    assert sorted(r["seq"] for r in records.collect()) == [0, 1, 2]
+    records.explain()
+    before_shuffle = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in before_shuffle
