@@ -40,6 +40,14 @@ def test_chunks_encode_like_whole_texts_around_every_kind_of_character(definitio
     assert BpeEncoder(definition).encode(texts) == [packed(library_ids(t)) for t in texts]
 
 
+def test_a_word_is_encoded_once_whatever_signs_follow_it(definition):
+    encoder, asked = BpeEncoder(definition), []
+    compute = encoder.memory.compute
+    encoder.memory.compute = lambda chunks: asked.extend(chunks) or compute(chunks)
+    encoder.encode(["the dog, the dog. the dog!", "the dog-house? 7 dog"])
+    assert sorted(asked) == sorted(["the", " dog", " the", ",", ".", "!", "-house?", " 7"])
+
+
 def test_token_files_hold_all_ids_in_order(spark, documents, odd_texts, definition, library_ids):
     path = scratch_path(spark)
     write_token_files(documents(odd_texts), path, definition, page_rows=4)

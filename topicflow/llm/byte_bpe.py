@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from topicflow.llm.chunks import BYTE_ALPHABET, ChunkMemory, byte_characters, pack_ids, small_batches, split_word
+from topicflow.llm.chunks import BYTE_ALPHABET, WORD, ChunkMemory, byte_characters, pack_ids, small_batches
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,10 +72,8 @@ class ByteBpe:
         self.memory = ChunkMemory(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        matches = []
-        for chunk in chunks:
-            word, rest = split_word(chunk)
-            matches.append([byte_characters(m) for m in [word, *self.pattern.findall(rest)] if m])
+        matches = [[byte_characters(m) for m in ([chunk] if WORD.fullmatch(chunk) else self.pattern.findall(chunk))]
+                   for chunk in chunks]
         merged = [m for own in matches for m in own if m not in self.whole]
         found = {match: pack_ids([piece - 1 for piece in pieces])
                  for match, pieces in zip(merged, self.pieces.encode(merged, num_threads=1))}

@@ -1,10 +1,11 @@
 """Encoding texts by their distinct words: what every byte-level BPE operator here shares.
 
 A byte-level BPE tokenizer splits a text by a pattern before it merges, and no match of
-that pattern runs from a visible character into the white space after it. A text can
-therefore be cut there into chunks (white space, then the word it leads to) that encode
-independently of each other. Natural text repeats its chunks, so each worker encodes a
-chunk once and remembers its ids; a text's ids are then one join of remembered bytes.
+that pattern runs from a visible character into the white space after it, nor from a plain
+word into the signs behind it. A text can therefore be cut there into chunks (white space and
+the word it leads to, or the signs behind a word) that encode independently of each other.
+Natural text repeats its chunks, so each worker encodes a chunk once and remembers its ids;
+a text's ids are then one join of remembered bytes.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from tokenizers import Tokenizer
 
 # Characters with the Unicode property White_Space, which the split patterns call \s.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
-# A plain word and the signs behind it: the split patterns always end a match between them.
-WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-@[-`{-~].*)?)", re.DOTALL)
+# A plain word. The split patterns always end a match between it and a sign or digit behind it.
+WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]++")
+CHUNK = re.compile(f"{WORD.pattern}(?=[!-@[-`{{-~{WHITE_SPACE}]|\\Z)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 REMEMBERED_CHUNKS = 300_000
 REMEMBERED_CHARS = 48
@@ -73,12 +74,6 @@ class ChunkMemory:
                 room -= 1
 
 
-def split_word(chunk: str) -> tuple[str, str]:
-    """The plain word a chunk starts with, and the rest; either may be empty."""
-    found = WORD.fullmatch(chunk)
-    return found.groups() if found else ("", chunk)
-
-
 def _byte_alphabet() -> str:
     """The character that stands for each byte in the tokens of byte-level vocabularies:
     itself if it is visible in Latin-1, else the next free one from U+0100 on."""
@@ -145,17 +140,12 @@ class BpeEncoder:
         return [pack_ids(e.ids) for part in parts
                 for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of a plain word, which may be known from where it stood without signs."""
-        known = self.memory.known.get(word)
-        return pack_ids([t.id for t in self.merge(byte_characters(word))]) if known is None else known
-
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """A word goes straight to the merges; what is no plain word to the whole tokenizer."""
-        parts = [split_word(chunk) for chunk in chunks]
-        rests = list({rest for _, rest in parts if rest})
-        ids = dict(zip(rests, self.encode_pieces(rests)), **{"": b""})
-        return [(self._encode_word(word) if word else b"") + ids[rest] for word, rest in parts]
+        """A plain word goes straight to the merges, any other chunk to the whole tokenizer."""
+        others = [chunk for chunk in chunks if not WORD.fullmatch(chunk)]
+        ids = dict(zip(others, self.encode_pieces(others)))
+        return [ids[chunk] if chunk in ids else pack_ids([t.id for t in self.merge(byte_characters(chunk))])
+                for chunk in chunks]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicflow.llm.chunks import BYTE_ALPHABET, BpeEncoder, ChunkMemory, byte_characters, split_word
+from topicflow.llm.chunks import BYTE_ALPHABET, WORD, BpeEncoder, ChunkMemory, byte_characters
 from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 TOKEN_LIMIT = 512
@@ -46,11 +46,11 @@ class TokenCounter:
         self.memory = ChunkMemory(self._count_chunks)
 
     def _count_chunks(self, chunks: list[str]) -> list[int]:
-        parts = [split_word(chunk) for chunk in chunks]
-        rests = list({rest for _, rest in parts if rest} - self.whole)
-        merged = dict(zip(rests, [len(ids) // 4 for ids in self.encoder.encode_pieces(rests)]), **{"": 0})
-        return [(1 if word in self.whole else len(self.encoder.merge(byte_characters(word))) if word else 0)
-                + (1 if rest in self.whole else merged[rest]) for word, rest in parts]
+        parts = [chunk for chunk in chunks if chunk not in self.whole]
+        others = [chunk for chunk in parts if not WORD.fullmatch(chunk)]
+        merged = dict(zip(others, [len(ids) // 4 for ids in self.encoder.encode_pieces(others)]))
+        return [1 if chunk in self.whole else merged[chunk] if chunk in merged else len(self.encoder.merge(byte_characters(chunk)))
+                for chunk in chunks]
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Number of tokens of each text."""
