@@ -1,5 +1,6 @@
 """Token operators against the tokenizer libraries themselves."""
 
+import re
 import zlib
 from itertools import accumulate
 
@@ -128,6 +129,11 @@ def test_packed_ids_are_those_of_the_documents(spark, documents, odd_texts, defi
         assert bytes(r["ids"]) == ids[r["doc_id"]][4 * r["start"]:4 * (r["start"] + r["length"])]
 
 
+def test_packing_hands_python_the_token_counts_only(spark, documents, definition):
+    plan = pack_documents(documents(["a b c"]), definition)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ArrowEvalPython \[places\(n_tokens#\d+L?\)", plan) and "InArrow" not in plan
+
+
 def test_no_documents(spark, documents, definition):
     empty = documents(["a"]).filter("false")
     path = scratch_path(spark)

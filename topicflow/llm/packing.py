@@ -9,7 +9,7 @@ end and cut where a window is full. The last, part-filled window of a block is c
 sequences whose lengths are powers of two, which need no padding.
 
 No token is shuffled: the histogram (one row per remainder length) is all that leaves the
-tasks, and a task holds one block of documents at a time.
+tasks. Packing needs the token counts alone, so the ids stay in Spark's rows, which cut them.
 
 Defined cases: a null text is an empty one, so its document is the end token alone; rows
 that repeat an id are packed like any other; an empty table gives no pieces.
@@ -17,10 +17,13 @@ that repeat an id are packed like any other; an empty table gives no pieces.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.checkpoints import materialize
 from topicflow.llm.chunks import bpe_encoder, encode_documents, few_rows_at_once, forget_encoder, pack_ids
@@ -28,10 +31,9 @@ from topicflow.llm.tables import read_table, read_text, tokenizer_path
 
 WINDOW = 1024
 SOLVER_STEPS = 300
-PIECES_AT_ONCE = 2000
 
-PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
-                "`offset` long, ids binary")
+PLACE_FIELDS = ["start", "length", "sequence_id", "offset"]
+PLACES = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in PLACE_FIELDS]))
 
 
 def window_fillings(window: int) -> np.ndarray:
@@ -149,30 +151,24 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, window: in
     histogram = encoded.groupBy((F.col("n_tokens") % window).cast("int").alias("rest")).count().collect()
     plan = PackingPlan({row["rest"]: row["count"] for row in histogram}, window)
 
-    def pack(batches):
+    @F.arrow_udf(PLACES)
+    def places(counts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from pyspark import TaskContext
 
         forget_encoder()  # all texts are encoded, so what this worker remembers of them can go
         sequences = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            lengths, ids = batch.column("n_tokens").to_numpy(), batch.column("ids")
-            pieces = pack_block(lengths, plan)
-            doc, start, length, sequence, offset = pieces.T
-            begins = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:][doc] + 4 * start
-            data = memoryview(ids.buffers()[2])
-            for i in range(0, len(doc), PIECES_AT_ONCE):
-                part = slice(i, i + PIECES_AT_ONCE)
-                cut = [data[a:a + 4 * n] for a, n in zip(begins[part].tolist(), length[part].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(doc[part])), pa.array(start[part]), pa.array(length[part]),
-                     pa.array(lengths[doc[part]]), pa.array(sequences + sequence[part]), pa.array(offset[part]),
-                     pa.array(cut, pa.binary())],
-                    ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-            sequences += int(sequence.max()) + 1
-
-    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(pack, PIECE_SCHEMA)
+        for lengths in counts:
+            pieces = pack_block(lengths.to_numpy(), plan)
+            doc, start, length, sequence, offset = pieces[np.argsort(pieces[:, 0], kind="stable")].T
+            own = pa.StructArray.from_arrays([pa.array(c) for c in (start, length, sequences + sequence, offset)], PLACE_FIELDS)
+            yield pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(lengths) + 1)).astype(np.int32)), own)
+            sequences += int(sequence.max(initial=-1)) + 1
+
+    # a filter on the result must not change which documents are packed together
+    placed = encoded.withColumn("places", places.asNondeterministic()("n_tokens"))
+    return placed.select("doc_id", "n_tokens", "ids", F.explode("places").alias("p")).select(
+        "doc_id", "p.start", "p.length", F.col("n_tokens").alias("doc_tokens"), "p.sequence_id", "p.offset",
+        F.expr("substring(ids, cast(4 * p.start + 1 as int), cast(4 * p.length as int))").alias("ids"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
