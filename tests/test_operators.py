@@ -68,6 +68,14 @@ def test_running_scan_matches_brute_force(spark, rows, kind, backward, include_c
     assert got == _brute(rows, kind, backward, include_current)
 
 
+def test_backward_scans_keep_a_running_value(spark):
+    """A frame up to the last row would be computed anew for each row."""
+    scanned = running_scan(_frame(spark, [("x", 1, 1), ("x", 90, 2)]), group=["g"], order=["ts", "seq"],
+                           bucket=F.floor(F.unix_seconds("ts") / 60), backward=True, aggs=[ScanAgg("out", "min", F.col("v"))])
+    plan = scanned._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 scores_strategy = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "x", "y"]),
               st.sampled_from([0.0, -0.0, 10.0, 20.0, 30.0, 40.0, 5.5, float("nan")]),

@@ -106,11 +106,11 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
     summary = work.groupBy(*group, b).agg(*summary_aggs)
 
     # 3. exclusive scan of the summaries over buckets (one row per group and bucket)
-    over_buckets = Window.partitionBy(*group).orderBy(F.col(b))
-    if backward:
-        over_buckets = over_buckets.rowsBetween(1, Window.unboundedFollowing)
-    else:
-        over_buckets = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
+    # A backward scan goes forward over the reversed order: Spark keeps a running value for rows up
+    # to the current one, but computes a frame that ends with the last row anew for each row.
+    in_scan_order = [c.desc() if backward else c for c in (F.col(b), *order_cols)]
+    over_buckets = (Window.partitionBy(*group).orderBy(in_scan_order[0])
+                    .rowsBetween(Window.unboundedPreceding, -1))
     prefix_cols = []
     for i, agg in enumerate(aggs):
         s_col = F.col(f"__scan_s{i}")
@@ -118,8 +118,6 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
             p = F.max(s_col)
         elif agg.kind == "min":
             p = F.min(s_col)
-        elif backward:
-            p = F.first(s_col, ignorenulls=True)
         else:
             p = F.last(s_col, ignorenulls=True)
         prefix_cols.append(p.over(over_buckets).alias(f"__scan_p{i}"))
@@ -133,10 +131,8 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
 
     # 4. scan inside the bucket and combine with the earlier buckets
     part = Window.partitionBy(*group, b).orderBy(*order_cols)
-    if backward:
-        in_bucket = part.rowsBetween(0 if include_current else 1, Window.unboundedFollowing)
-    else:
-        in_bucket = part.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    in_bucket = (Window.partitionBy(*group, b).orderBy(*in_scan_order[1:])
+                 .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
     # The rows move once, hash-partitioned on (group, bucket); the join with the small
     # prefix table and the in-bucket window both keep that partitioning.
     rows = work.repartition(*[F.col(c) for c in [*group, b]])
@@ -149,8 +145,6 @@ def running_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Colu
             result = F.greatest(F.max(v).over(in_bucket), p)
         elif agg.kind == "min":
             result = F.least(F.min(v).over(in_bucket), p)
-        elif backward:
-            result = F.coalesce(F.first(v, ignorenulls=True).over(in_bucket), p)
         else:
             result = F.coalesce(F.last(v, ignorenulls=True).over(in_bucket), p)
         results.append(result.alias(agg.name))
