@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from topicflow.checkpoints import materialize
 from topicflow.plans import sentiment, translation
 from topicflow.sources.topics import read_table
 from topicflow.streaming import jobs
@@ -70,3 +71,12 @@ def test_a_stored_dictionary_translates_streamed_tweets(spark, small):
     expected = {r["seq"]: r["translation"] for r in translate(tweets).filter(F.col("seq").isin(list(texts))).collect()}
     assert expected and expected == {seq: texts[seq] for seq in expected}
     assert len(texts) == sentiment.crypto_sentiment(spark, small).select("seq").distinct().count()
+
+
+def test_texts_with_the_same_english_word_share_a_row(spark, monkeypatch):
+    """What is kept and shuffled must not hold a row for each word and English word of each text."""
+    kept = []
+    monkeypatch.setattr(translation, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    pairs = spark.range(300).selectExpr("id as pair_id", "'de' as lang", "'der Hund bellt' as text", "'the dog barks' as text_en")
+    translation.learn_dictionary(pairs, rounds=2)
+    assert kept[0].count() <= 3 * 8 * spark.sparkContext.defaultParallelism < 300 * 3 * 3

@@ -3,7 +3,8 @@
 Which English word a foreign one stands for is found by expectation maximisation: at first each
 word of a text may stand for each word of its English version; then every English word is shared
 out among the words of the text by how likely they stand for it over all texts, and the
-likelihoods are computed anew from these shares. What remains is a dictionary, a table
+likelihoods are computed anew from these shares. Texts are gathered by the English words that their
+words may stand for, so that sharing out needs no shuffle of single links. What remains is a dictionary, a table
 (lang, word, english) that can be written anywhere and read again.
 
 Texts are translated word by word and keep their own word order. Signs and coin names stay as they
@@ -12,10 +13,14 @@ are, and so do words that the dictionary lacks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.checkpoints import materialize
 from topicflow.functions.text import mentioned_entities
@@ -24,6 +29,11 @@ from topicflow.plans.sentiment import foreign_tweets
 from topicflow.sources.topics import read_table
 
 ROUNDS = 5
+#: Texts in a block at most, which bounds what a task holds of a frequent English word.
+BLOCK_ROWS = 10_000
+BLOCK_SCHEMA = "lang string, english string, words array<string>, places array<int>, sizes array<int>"
+BLOCK_TYPES = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int32())]
+LIKELY = "array<struct<word: string, p: double>>"
 #: Pairs whose id is divisible by this are not learned from, to measure the dictionary on them.
 HELD_OUT = 5
 
@@ -42,6 +52,39 @@ def usable_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.filter("lang is not null and text is not null and text_en is not null").dropDuplicates(["pair_id"])
 
 
+def _claim_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of one English word as blocks: the different ``words`` of their texts, where
+    each text's words stand among these (``places``, one text after another), and how many it has."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            rows = batch.slice(start, BLOCK_ROWS)
+            keys = list(zip(rows["lang"].to_pylist(), rows["english"].to_pylist()))
+            firsts = [i for i, key in enumerate(keys) if not i or key != keys[i - 1]]
+            blocks = []
+            for first, end in zip(firsts, [*firsts[1:], len(keys)]):
+                texts = rows["words"].slice(first, end - first)
+                words = texts.flatten().dictionary_encode()
+                blocks.append((*keys[first], words.dictionary.to_pylist(), words.indices.to_numpy(), texts.value_lengths().to_numpy()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*blocks), BLOCK_TYPES)], ["lang", "english", "words", "places", "sizes"])
+
+
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _shares(words: pa.Array, places: pa.Array, sizes: pa.Array, likely: pa.Array) -> pa.Array:
+    """For each of a block's words, its shares of the English word, summed over the block's texts."""
+    found = []
+    for own, place, size, known in zip(words, places, sizes, likely):
+        p = np.ones(len(own))
+        if known.is_valid:
+            p = known.values.field("p").to_numpy()[pc.index_in(own.values, known.values.field("word")).to_numpy()]
+        place, size = place.values.to_numpy(), size.values.to_numpy()
+        size = size[size > 0]
+        claims = p[place]
+        all_claims = np.add.reduceat(claims, np.cumsum(size) - size) if len(size) else size
+        found.append(np.bincount(place, claims / np.repeat(all_claims, size), len(own)))
+    return pa.array(found, pa.list_(pa.float64()))
+
+
 def learn_dictionary(pairs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(lang, word, english): the likeliest English word for each lower-case word of ``pairs``
     (pair_id, lang, text, text_en), the first in the alphabet if several are equally likely.
@@ -49,17 +92,18 @@ def learn_dictionary(pairs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     The work grows with the product of the lengths of a text and its English version, so pairs
     should be sentences, not books. No pairs give an empty dictionary.
     """
-    links = materialize(pairs.select("pair_id", "lang", F.explode(_distinct_words(F.col("text"))).alias("word"),
-                                     _distinct_words(F.col("text_en")).alias("others"))
-                        .select("pair_id", "lang", "word", F.explode("others").alias("english")))
+    claims = pairs.select("lang", _distinct_words(F.col("text")).alias("words"),
+                          F.explode(_distinct_words(F.col("text_en"))).alias("english"))
+    # a frequent English word is split over several tasks
+    claims = claims.hint("rebalance", "lang", "english").sortWithinPartitions("lang", "english")
+    blocks = materialize(claims.mapInArrow(_claim_blocks, BLOCK_SCHEMA))
     likely = None
     for _ in range(rounds):
-        weighed = links.withColumn("p", F.lit(1.0)) if likely is None else links.join(likely, ["lang", "word", "english"])
-        claims = weighed.groupBy("pair_id", "english").agg(
-            F.sum("p").alias("all"), F.collect_list(F.struct("lang", "word", "p")).alias("claims"))
-        shares = claims.select("english", "all", F.explode("claims").alias("c")).select(
-            "c.lang", "c.word", "english", (F.col("c.p") / F.col("all")).alias("share"))
-        counts = materialize(shares.groupBy("lang", "word", "english").agg(F.sum("share").alias("n")))
+        known = blocks.withColumn("likely", F.lit(None).cast(LIKELY)) if likely is None else blocks.join(
+            likely.groupBy("lang", "english").agg(F.collect_list(F.struct("word", "p")).alias("likely")), ["lang", "english"])
+        shares = known.select("lang", "english", "words", _shares("words", "places", "sizes", "likely").alias("shares"))
+        shares = shares.select("lang", "english", F.explode(F.arrays_zip("words", "shares")).alias("s"))
+        counts = materialize(shares.groupBy("lang", F.col("s.words").alias("word"), "english").agg(F.sum("s.shares").alias("n")))
         totals = counts.groupBy("lang", "word").agg(F.sum("n").alias("total"))
         likely = counts.join(totals, ["lang", "word"]).select("lang", "word", "english", (F.col("n") / F.col("total")).alias("p"))
     best = F.min_by("english", F.struct(-F.round("p", 9), "english"))
