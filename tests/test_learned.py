@@ -43,6 +43,12 @@ def test_words_belong_to_the_nearest_coin(spark):
     assert found == [["good", "news", "but"], ["fine", "day"], None]
 
 
+def test_a_text_is_split_once_and_not_for_each_word(spark, capsys):
+    rows = spark.createDataFrame([("good bitcoin news", "bitcoin")], "text string, entity string")
+    rows.select(learned.words_about(F.col("text"), F.col("entity")).alias("found")).explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_a_stored_model_scores_streamed_tweets(spark, small):
     folder = tempfile.mkdtemp(prefix="model-")
     learned.train_sentiment(learned.usable_ratings(read_table(spark, small, "rated_tweets"))).write().overwrite().save(f"{folder}/model")

@@ -28,17 +28,28 @@ ITERATIONS = 60
 HELD_OUT = 5
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row: an expression that a function of each
+    word refers to would be computed again for every word."""
+    return F.transform(F.array(value), use)[0]
+
+
 def words_about(text: Column, entity: Column) -> Column:
     """The words of a text that stand at least as near to ``entity`` as to any other listed
     one, without signs around them; all words if it names no other."""
-    words = F.split(F.lower(text), r"\s+")
-    places = lambda wanted: F.filter(F.transform(words, lambda word, i: F.when(wanted(word), i)), lambda i: i.isNotNull())
     named = lambda word: F.greatest(*[F.contains(word, F.lit(e)) for e in DEFAULT_ENTITIES])
-    own = places(lambda word: F.contains(word, F.lower(entity)))
-    other = places(lambda word: named(word) & ~F.contains(word, F.lower(entity)))
     distance = lambda found, i: F.coalesce(F.array_min(F.transform(found, lambda place: F.abs(place - i))), F.lit(1 << 30))
-    near = F.filter(words, lambda word, i: ~named(word) & (distance(own, i) <= distance(other, i)))
-    return F.transform(near, lambda word: F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
+
+    def near(words: Column, coin: Column) -> Column:
+        places = lambda wanted: F.filter(F.transform(words, lambda word, i: F.when(wanted(word), i)), lambda i: i.isNotNull())
+        own = places(lambda word: F.contains(word, coin))
+        other = places(lambda word: named(word) & ~F.contains(word, coin))
+        return _once(F.struct(own.alias("own"), other.alias("other")), lambda found: F.filter(
+            words, lambda word, i: ~named(word) & (distance(found["own"], i) <= distance(found["other"], i))))
+
+    found = _once(F.struct(F.split(F.lower(text), r"\s+").alias("words"), F.lower(entity).alias("coin")),
+                  lambda row: near(row["words"], row["coin"]))
+    return F.transform(found, lambda word: F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
