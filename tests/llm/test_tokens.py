@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from topicflow.checkpoints import scratch_path
+from topicflow.llm import chunks
 from topicflow.llm.byte_bpe import SPLIT_PATTERN, decode_with, encode_and_decode, read_ranks
 from topicflow.llm.chunks import BpeEncoder
 from topicflow.llm.packing import PackingPlan, pack_block, pack_documents
@@ -49,6 +50,13 @@ def test_a_word_is_encoded_once_whatever_signs_follow_it(definition):
     assert sorted(asked) == sorted(["the", " dog", " the", ",", ".", "!", "-house?", " 7"])
 
 
+def test_an_encoder_remembers_no_more_than_it_may(definition, library_ids, monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 3)
+    encoder, texts = BpeEncoder(definition), ["one two three four five", "five four three two one", "x" * 60]
+    assert encoder.encode(texts) == [packed(library_ids(t)) for t in texts]
+    assert list(encoder.memory) == ["one", " two", " three"]
+
+
 def test_token_files_hold_all_ids_in_order(spark, documents, odd_texts, definition, library_ids):
     path = scratch_path(spark)
     write_token_files(documents(odd_texts), path, definition, page_rows=4)

@@ -74,6 +74,29 @@ class ChunkMemory:
                 room -= 1
 
 
+class LazyMemory(dict):
+    """Value of each chunk, computed when it is first asked for: for functions that gain nothing
+    from many chunks at a time. It is bounded like ``ChunkMemory`` whenever ``trim`` is called."""
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
+        super().__init__()
+        self.compute = compute
+        self.passing: list[str] = []
+
+    def __missing__(self, chunk: str) -> bytes:
+        [value] = self.compute([chunk])
+        self[chunk] = value
+        if len(self) > REMEMBERED_CHUNKS or len(chunk) > REMEMBERED_CHARS:
+            self.passing.append(chunk)
+        return value
+
+    def trim(self) -> None:
+        """Forget the chunks that came too late or are too long to stay."""
+        for chunk in self.passing:
+            del self[chunk]
+        self.passing.clear()
+
+
 def _byte_alphabet() -> str:
     """The character that stands for each byte in the tokens of byte-level vocabularies:
     itself if it is visible in Latin-1, else the next free one from U+0100 on."""
@@ -131,7 +154,7 @@ class BpeEncoder:
             if added.lstrip or added.rstrip or not re.fullmatch(r"[!-/:-@\[-`{-~]\S*", added.content):
                 raise ValueError(f"cannot encode by words: special token {added.content!r}")
         self.merge = self.tokenizer.model.tokenize
-        self.memory = ChunkMemory(self._encode_chunks)
+        self.memory = LazyMemory(self._encode_chunks)
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of independent pieces of text by the whole tokenizer. The library's results
@@ -142,15 +165,21 @@ class BpeEncoder:
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """A plain word goes straight to the merges, any other chunk to the whole tokenizer."""
-        others = [chunk for chunk in chunks if not WORD.fullmatch(chunk)]
-        ids = dict(zip(others, self.encode_pieces(others)))
-        return [ids[chunk] if chunk in ids else pack_ids([t.id for t in self.merge(byte_characters(chunk))])
-                for chunk in chunks]
+        return [pack_ids([t.id for t in self.merge(byte_characters(chunk))] if WORD.fullmatch(chunk)
+                         else self.tokenizer.encode(chunk, add_special_tokens=False).ids) for chunk in chunks]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
+        found, chars = [], 0
         with no_cycle_search():
-            return [b"".join(v) for v in self.memory.values([t or "" for t in texts])]
+            for text in texts:
+                found.append(b"".join(map(self.memory.__getitem__, CHUNK.findall(text or ""))))
+                chars += len(text or "")
+                if chars > CHARS_AT_ONCE:
+                    self.memory.trim()
+                    chars = 0
+            self.memory.trim()
+        return found
 
 
 @functools.cache
